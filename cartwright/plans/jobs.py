@@ -304,3 +304,49 @@ def approx_distinct_customers_by_merchant_job(spark: SparkSession, source_dir: s
 def order_value_percentiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = facts.build_order_fact_booked(read_feeds(spark, source_dir, ORDER_FEEDS), DEFAULT_RUN_TS)
     return approx.order_value_percentiles(fact)
+
+
+# --- loading, export and whole-pipeline runs -----------------------------------
+
+
+def raw_zone_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cartwright.sources.raw_zone import load_raw_zone
+
+    return load_raw_zone(spark, source_dir, new_run_folder(spark, "raw_zone"))
+
+
+def validated_load_with_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cartwright.sources.raw_zone import load_with_quarantine
+
+    return load_with_quarantine(spark, source_dir, new_run_folder(spark, "validated_load"))
+
+
+def csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the order feed as CSV and read the files back with its declared schema."""
+    from cartwright.sources.csv_io import read_csv_feed, write_csv
+
+    path = write_csv(
+        read_feed(spark, source_dir, "shop_orders"), f"{new_run_folder(spark, 'csv_export')}/shop_orders"
+    )
+    return read_csv_feed(spark, path, "shop_orders")
+
+
+def full_refresh_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    from cartwright.plans.pipeline import full_refresh
+
+    feeds = read_feeds(spark, source_dir, CORE_FEEDS)
+    return full_refresh(spark, feeds, new_run_folder(spark, "full_refresh"), run_ts)
+
+
+def backfill_by_month_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    from cartwright.plans.pipeline import backfill_by_month
+
+    feeds = read_feeds(spark, source_dir, ORDER_FEEDS)
+    return backfill_by_month(spark, feeds, new_run_folder(spark, "order_fact_by_month"), run_ts)
+
+
+def incremental_replay_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cartwright.plans.pipeline import replay_by_day
+
+    feeds = read_feeds(spark, source_dir, ORDER_FEEDS)
+    return replay_by_day(spark, feeds, new_run_folder(spark, "order_fact_replay"))

@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -70,3 +71,99 @@ def write_version(df: DataFrame, table_folder: str, partition_by: list[str] | No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """A stored Parquet table, or None when there is none at ``path``."""
+    if path is None:
+        return None
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def commit_version(spark: SparkSession, table_folder: str, version_path: str, **state: str) -> None:
+    """Record a finished version in the table's commit log, with run state.
+
+    The log is a small append-only Parquet table beside the versions. A version
+    becomes current only once its log row is written, so a run that stops
+    before this point leaves the previous version current.
+    """
+    row = {"version_path": version_path, **{k: str(v) for k, v in state.items()}}
+    schema = ", ".join(f"{k} string" for k in row)
+    log = spark.createDataFrame([tuple(row.values())], schema).withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    log.write.mode("append").parquet(f"{table_folder.rstrip('/')}/_log")
+
+
+def latest_commit(spark: SparkSession, table_folder: str) -> dict[str, str] | None:
+    """The newest commit-log row of a table (one small row), or None if none."""
+    log = read_table(spark, f"{table_folder.rstrip('/')}/_log")
+    if log is None:
+        return None
+    rows = log.orderBy(log.committed_at.desc(), log.version_path.desc()).limit(1).collect()
+    return rows[0].asDict() if rows else None
+
+
+def current_version(spark: SparkSession, table_folder: str) -> DataFrame | None:
+    """The current version of a versioned table, or None if it has none yet."""
+    commit = latest_commit(spark, table_folder)
+    return None if commit is None else spark.read.parquet(commit["version_path"])
+
+
+# --- month-partitioned tables ----------------------------------------------------
+#
+# A month-partitioned table is a set of month folders plus a manifest: a small
+# append-only Parquet log of (month, path) rows. The current folder of a month
+# is its latest manifest row. Replacing months writes new folders first and
+# then appends one manifest file naming all of them, so readers see every
+# month either old or new, never half-written; months not named keep their
+# stored files untouched.
+
+
+def _manifest_path(table_folder: str) -> str:
+    return f"{table_folder.rstrip('/')}/_manifest"
+
+
+def commit_months(spark: SparkSession, table_folder: str, entries: dict[str, str], tag: str) -> None:
+    """Make each ``month -> folder`` entry current, in one manifest append."""
+    if not entries:
+        return
+    rows = [(str(m), p, tag) for m, p in sorted(entries.items())]
+    spark.createDataFrame(rows, "month string, path string, tag string").withColumn(
+        "committed_at", F.current_timestamp()
+    ).coalesce(1).write.mode("append").parquet(_manifest_path(table_folder))
+
+
+def current_months(spark: SparkSession, table_folder: str) -> dict[str, dict[str, str]]:
+    """Current entry per month: ``{month: {"path": ..., "tag": ...}}``.
+
+    The manifest holds one row per month replacement, so what reaches the
+    Spark driver is bounded by the number of months, not by the data.
+    """
+    log = read_table(spark, _manifest_path(table_folder))
+    if log is None:
+        return {}
+    latest = log.groupBy("month").agg(
+        F.max(F.struct("committed_at", "path", "tag")).alias("c")
+    )
+    return {r["month"]: {"path": r["c"]["path"], "tag": r["c"]["tag"]} for r in latest.collect()}
+
+
+def read_months(spark: SparkSession, table_folder: str, schema=None) -> DataFrame | None:
+    """The current contents of a month-partitioned table, or None if it has no months."""
+    months = current_months(spark, table_folder)
+    if not months:
+        return None
+    paths = [m["path"] for _, m in sorted(months.items())]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
+def new_month_folder(table_folder: str, month: str) -> str:
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table_folder.rstrip('/')}/month-{month}/gen-{stamp}-{uuid.uuid4().hex[:8]}"
