@@ -121,23 +121,32 @@ def changed_order_ids(
 def restrict_to_orders(feeds: dict[str, DataFrame], order_ids: DataFrame) -> dict[str, DataFrame]:
     """The five order feeds cut down to the rows of the given orders.
 
-    Orders and shipments are semi-joined on the order key, lines on the ids
-    of lines naming those orders, and shipment lines follow their shipments. Merchants are kept whole: they are a
+    Orders and shipments are semi-joined on the order key, shipment lines
+    follow their shipments, and lines are kept by id. Merchants are kept whole: they are a
     dimension, joined by key.
     """
     ids = order_ids.select("order_id")
     ships = feeds["shipments"].join(ids, "order_id", "left_semi")
+    bridge = feeds["shipment_lines"].join(
+        ships.select("shipment_id").distinct(), "shipment_id", "left_semi"
+    )
     # A line's versions can name different orders (a re-sent row may lose its
-    # order id), so all versions of every line that ever named a chosen order
-    # are kept; the current version then decides where the line counts.
-    line_ids = feeds["order_lines"].join(ids, "order_id", "left_semi").select("line_item_id")
+    # order id), and a parcel can carry a line whose current row names another
+    # order. So every version of a line that ever named a chosen order, or that
+    # a chosen shipment carries, is kept; the current version then decides
+    # where the line counts.
+    line_ids = (
+        feeds["order_lines"]
+        .join(ids, "order_id", "left_semi")
+        .select("line_item_id")
+        .union(bridge.select("line_item_id"))
+        .distinct()
+    )
     return {
         "shop_orders": feeds["shop_orders"].join(ids, "order_id", "left_semi"),
         "order_lines": feeds["order_lines"].join(line_ids, "line_item_id", "left_semi"),
         "shipments": ships,
-        "shipment_lines": feeds["shipment_lines"].join(
-            ships.select("shipment_id").distinct(), "shipment_id", "left_semi"
-        ),
+        "shipment_lines": bridge,
         "merchants": feeds["merchants"],
     }
 

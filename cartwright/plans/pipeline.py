@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.expressions import month_start
+from cartwright.functions.expressions import cents_to_dollars, month_start, parse_test_flag
 from cartwright.operators import facts, lookups, reporting, staging
 from cartwright.operators.current import latest_rows
 from cartwright.plans.incremental import (
@@ -16,7 +16,6 @@ from cartwright.plans.incremental import (
     restrict_to_orders,
     upsert_by_key,
 )
-from cartwright.sources.feeds import landed_before
 from cartwright.sources.tables import (
     commit_months,
     commit_version,
@@ -196,50 +195,178 @@ def landing_days(feeds: dict[str, DataFrame], names: list[str]) -> list[date]:
 ORDER_FEEDS = ["shop_orders", "order_lines", "shipments", "shipment_lines"]
 
 
+def _day_cut(col: str = "day"):
+    """00:00 after a day: the cut-off of that day's refresh inputs."""
+    return F.date_add(F.col(col), 1).cast("timestamp_ntz")
+
+
+def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> DataFrame:
+    """The change-driven refresh of every day in ``[first, last]``, evaluated together.
+
+    For each day D, the refresh rebuilds the orders with a row landed on D,
+    from the inputs as they stood at D + 1 day, stamped with that midnight.
+    One day's result does not depend on another's, so all days are computed
+    in one plan: the changed (order, day) pairs are joined to the rows of
+    their orders landed before the pair's cut-off, and each pair is rebuilt
+    from its own as-of current rows. Every join is on the order or line key;
+    a pair only meets its own order's few rows. Returns, for each order, the
+    row of the last day in the range that rebuilt it.
+    """
+    lo = F.lit(first.isoformat()).cast("date")
+    hi = F.lit(last.isoformat()).cast("date")
+
+    def landed(df: DataFrame) -> DataFrame:
+        day = F.to_date("loaded_at")
+        return df.where((day >= lo) & (day <= hi)).withColumn("day", day)
+
+    ships = feeds["shipments"].select("shipment_id", "order_id", F.col("loaded_at").alias("s_at"))
+    bridge_days = (
+        landed(feeds["shipment_lines"])
+        .select("shipment_id", "day")
+        .join(ships, "shipment_id")
+        .where(F.col("s_at") < _day_cut())
+        .select("order_id", "day")
+    )
+    pairs = (
+        reduce(
+            DataFrame.unionByName,
+            [
+                landed(feeds["shop_orders"]).select("order_id", "day"),
+                landed(feeds["order_lines"]).select("order_id", "day"),
+                landed(feeds["shipments"]).select("order_id", "day"),
+                bridge_days,
+            ],
+        )
+        .where(F.col("order_id").isNotNull())
+        .distinct()
+    )
+    cut = _day_cut()
+
+    orders = (
+        pairs.join(feeds["shop_orders"], "order_id")
+        .where(F.col("loaded_at") < cut)
+        .transform(lambda df: latest_rows(df, ["order_id", "day"]))
+    )
+    line_ids = feeds["order_lines"].select("order_id", "line_item_id").distinct()
+    line_versions = (
+        pairs.join(line_ids, "order_id")
+        .withColumnRenamed("order_id", "pair_order_id")
+        .join(feeds["order_lines"], "line_item_id")
+        .where(F.col("loaded_at") < cut)
+        .transform(lambda df: latest_rows(df, ["pair_order_id", "day", "line_item_id"]))
+        .where(F.col("order_id") == F.col("pair_order_id"))
+    )
+    line_measures = line_versions.groupBy("order_id", "day").agg(
+        F.count("line_item_id").alias("line_count"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum(F.col("quantity") * F.col("unit_price_in_cents")).alias("revenue_cents"),
+    )
+    ship_measures = (
+        pairs.join(feeds["shipments"], "order_id")
+        .where(F.col("loaded_at") < cut)
+        .groupBy("order_id", "day")
+        .agg(
+            F.min("shipped_at").alias("shipped_at"),
+            F.count_distinct("shipment_id").alias("shipment_count"),
+        )
+    )
+    history = lookups.merchant_history(feeds["merchants"]).select(
+        F.col("merchant_id").alias("_m_id"), "valid_from", "valid_to", "merchant_name", "customer_type"
+    )
+    built = (
+        orders.join(line_measures, ["order_id", "day"], "left")
+        .join(ship_measures, ["order_id", "day"], "left")
+        .withColumn("_cut", cut)
+    )
+    with_merchant = built.join(
+        history,
+        (built.merchant_id == history._m_id)
+        & (history.valid_from < built._cut)
+        & (history.valid_to.isNull() | (history.valid_to >= built._cut)),
+        "left",
+    )
+    rows = with_merchant.select(
+        "order_id",
+        "merchant_id",
+        "merchant_name",
+        "customer_id",
+        "customer_type",
+        "order_status",
+        parse_test_flag("is_test").alias("is_test"),
+        "ordered_at",
+        "paid_at",
+        "shipped_at",
+        F.coalesce("shipment_count", F.lit(0)).cast("bigint").alias("shipment_count"),
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+        F.col("total_quantity").cast("bigint").alias("total_quantity"),
+        cents_to_dollars("revenue_cents").alias("revenue"),
+        F.col("_cut").alias("created_at_dwh"),
+        F.col("_cut").alias("updated_at_dwh"),
+    )
+    return latest_rows(rows, "order_id", order_col="updated_at_dwh")
+
+
+def refresh_merchant_attributes(
+    table: DataFrame, merchants: DataFrame, since: str, until: str
+) -> DataFrame:
+    """Re-attach current merchant name and type to orders of merchants re-sent
+    in ``[since, until)``; the audit stamps stay, since the order itself did
+    not change. Only the touched merchants' rows are rewritten."""
+    lo, hi = F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
+    asof = merchants.where(F.col("loaded_at") < hi)
+    touched = asof.where(F.col("loaded_at") >= lo).select("merchant_id").distinct()
+    current = latest_rows(asof.join(touched, "merchant_id", "left_semi"), "merchant_id").select(
+        "merchant_id", F.col("merchant_name").alias("_name"), F.col("customer_type").alias("_type")
+    )
+    hit = table.join(current, "merchant_id", "inner")
+    updated = hit.withColumn("merchant_name", F.col("_name")).withColumn(
+        "customer_type", F.col("_type")
+    ).select(*table.columns)
+    return table.join(touched, "merchant_id", "left_anti").unionByName(updated)
+
+
+REPLAY_BLOCK_DAYS = 92
+
+
 def replay_by_day(
-    spark: SparkSession, feeds: dict[str, DataFrame], table_folder: str
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    table_folder: str,
+    block_days: int = REPLAY_BLOCK_DAYS,
 ) -> DataFrame:
     """Replay the change-driven refresh once per landing day over the whole history.
 
-    Day ``D`` runs the refresh with start ``D``, the inputs as they stood at
+    Day ``D`` is the refresh with start ``D``, the inputs as they stood at
     ``D + 1 day`` and that midnight as its run time; its end is the next
-    day's start. Each applied day is committed as a new version with the day
-    recorded, so a stopped replay resumes at the first day not applied. Days
-    on which no order row landed change no order; they are applied without a
-    Spark job. Returns the final table.
+    day's start. The refreshes of a block of consecutive days are evaluated
+    together (``daily_refreshes``) and applied in day order: a later day's
+    row of an order replaces an earlier one. After each block the table is
+    written as a new version and committed with the last day applied, so a
+    stopped replay resumes at the first day not applied. Merchant re-sends
+    update the merchant columns of their orders without restamping them.
     """
-    all_days = landing_days(feeds, list(feeds))
-    if not all_days:
-        return facts.build_order_fact_booked(feeds, "1900-01-01 00:00:00").limit(0)
-    busy = set(landing_days(feeds, ORDER_FEEDS))
+    days = landing_days(feeds, list(feeds))
+    busy = landing_days(feeds, ORDER_FEEDS)
     commit = latest_commit(spark, table_folder)
-    target_path = None if commit is None else commit["version_path"]
-    applied = None if commit is None else date.fromisoformat(commit["day"])
-    day = all_days[0]
-    while day <= all_days[-1]:
-        if (applied is None or day > applied) and day in busy:
-            target_path = refresh_day(spark, feeds, table_folder, target_path, day)
-        day += timedelta(days=1)
-    if target_path is None:
+    target = None if commit is None else spark.read.parquet(commit["version_path"])
+    day = days[0] if days else None
+    if commit is not None:
+        day = date.fromisoformat(commit["day"]) + timedelta(days=1)
+    while days and day <= days[-1]:
+        last = min(day + timedelta(days=block_days - 1), days[-1])
+        if target is None and not any(day <= d <= last for d in busy):
+            # No order exists yet and none lands in this block: nothing to apply.
+            day = last + timedelta(days=1)
+            continue
+        rebuilt = daily_refreshes(feeds, day, last)
+        merged = upsert_by_key(target, rebuilt, "order_id")
+        start = datetime.combine(day, datetime.min.time()).isoformat(sep=" ")
+        end = datetime.combine(last + timedelta(days=1), datetime.min.time()).isoformat(sep=" ")
+        merged = refresh_merchant_attributes(merged, feeds["merchants"], start, end)
+        path = write_version(merged.select(facts.FACT_COLUMNS), table_folder)
+        commit_version(spark, table_folder, path, day=last.isoformat())
+        target = spark.read.parquet(path)
+        day = last + timedelta(days=1)
+    if target is None:
         return facts.build_order_fact_booked(feeds, "1900-01-01 00:00:00").limit(0)
-    return spark.read.parquet(target_path)
-
-
-def refresh_day(
-    spark: SparkSession,
-    feeds: dict[str, DataFrame],
-    table_folder: str,
-    target_path: str | None,
-    day: date,
-) -> str:
-    """Apply one day's change-driven refresh and commit it; returns the new version."""
-    start = datetime.combine(day, datetime.min.time())
-    end = start + timedelta(days=1)
-    start_s, end_s = start.isoformat(sep=" "), end.isoformat(sep=" ")
-    as_of = landed_before(feeds, end_s)
-    changed = changed_order_ids(as_of, start_s)
-    batch = facts.build_order_fact_booked(restrict_to_orders(as_of, changed), end_s)
-    target = None if target_path is None else spark.read.parquet(target_path)
-    path = write_version(upsert_by_key(target, batch, "order_id"), table_folder)
-    commit_version(spark, table_folder, path, day=day.isoformat(), run_ts=end_s)
-    return path
+    return target
