@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from cartwright.sources.schemas import FEED_KEYS
 
 
-def latest_rows(df: DataFrame, key: str | list[str], order_col: str = "loaded_at") -> DataFrame:
-    """One row per non-NULL key: its row with the largest ``order_col``.
+def latest_rows(
+    df: DataFrame, key: str | list[str], order_col: str = "loaded_at", earliest: bool = False
+) -> DataFrame:
+    """One row per non-NULL key: its row with the largest ``order_col`` (the
+    smallest with ``earliest``).
 
     Written as ``row_number() = 1`` so that Catalyst plans a per-partition
     group limit on both sides of the shuffle by key; every key has only a few
@@ -24,7 +27,8 @@ def latest_rows(df: DataFrame, key: str | list[str], order_col: str = "loaded_at
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    order = F.col(order_col).asc() if earliest else F.col(order_col).desc()
+    w = Window.partitionBy(*keys).orderBy(order)
     return (
         df.where(not_null)
         .withColumn("_version_rank", F.row_number().over(w))
