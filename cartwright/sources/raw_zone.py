@@ -74,49 +74,50 @@ def _rule(name: str, cond: Column) -> Column:
     return F.when(cond, F.lit(name))
 
 
-# Validation rules per feed: a row is bad when any rule's condition holds.
-VALIDATION_RULES: dict[str, list[tuple[str, Column]]] = {
-    "shop_orders": [
-        (
-            "order_status not accepted",
-            ~F.coalesce(
-                F.col("order_status").isin(
-                    "cancelled", "pending", "partially_shipped", "shipped", "partially_cancelled"
+def validation_rules() -> dict[str, list[tuple[str, Column]]]:
+    """Validation rules per feed: a row is bad when any rule's condition holds."""
+    return {
+        "shop_orders": [
+            (
+                "order_status not accepted",
+                ~F.coalesce(
+                    F.col("order_status").isin(
+                        "cancelled", "pending", "partially_shipped", "shipped", "partially_cancelled"
+                    ),
+                    F.lit(False),
                 ),
-                F.lit(False),
             ),
-        ),
-        ("ordered_at is null", F.col("ordered_at").isNull()),
-    ],
-    "order_lines": [
-        ("order_id is null", F.col("order_id").isNull()),
-        ("unit_price_in_cents is null", F.col("unit_price_in_cents").isNull()),
-        ("quantity is null or below 1", F.coalesce(F.col("quantity") < 1, F.lit(True))),
-        ("unit_price_in_cents is negative", F.coalesce(F.col("unit_price_in_cents") < 0, F.lit(False))),
-    ],
-    "shipments": [("order_id is null", F.col("order_id").isNull())],
-    "shipment_lines": [
-        ("shipment_id is null", F.col("shipment_id").isNull()),
-        ("line_item_id is null", F.col("line_item_id").isNull()),
-        (
-            "quantity_shipped is null or below 0",
-            F.coalesce(F.col("quantity_shipped") < 0, F.lit(True)),
-        ),
-    ],
-    "products": [
-        (
-            "list_price_in_cents is null or negative",
-            F.coalesce(F.col("list_price_in_cents") < 0, F.lit(True)),
-        ),
-    ],
-    "merchants": [("merchant_name is null", F.col("merchant_name").isNull())],
-}
+            ("ordered_at is null", F.col("ordered_at").isNull()),
+        ],
+        "order_lines": [
+            ("order_id is null", F.col("order_id").isNull()),
+            ("unit_price_in_cents is null", F.col("unit_price_in_cents").isNull()),
+            ("quantity is null or below 1", F.coalesce(F.col("quantity") < 1, F.lit(True))),
+            ("unit_price_in_cents is negative", F.coalesce(F.col("unit_price_in_cents") < 0, F.lit(False))),
+        ],
+        "shipments": [("order_id is null", F.col("order_id").isNull())],
+        "shipment_lines": [
+            ("shipment_id is null", F.col("shipment_id").isNull()),
+            ("line_item_id is null", F.col("line_item_id").isNull()),
+            (
+                "quantity_shipped is null or below 0",
+                F.coalesce(F.col("quantity_shipped") < 0, F.lit(True)),
+            ),
+        ],
+        "products": [
+            (
+                "list_price_in_cents is null or negative",
+                F.coalesce(F.col("list_price_in_cents") < 0, F.lit(True)),
+            ),
+        ],
+        "merchants": [("merchant_name is null", F.col("merchant_name").isNull())],
+    }
 
 
 def with_broken_rule(df: DataFrame, feed: str) -> DataFrame:
     """Adds ``broken_rule``: the first rule the row breaks, or NULL for a good row."""
     key = FEED_KEYS[feed]
-    rules = [(f"{key} is null", F.col(key).isNull()), *VALIDATION_RULES.get(feed, [])]
+    rules = [(f"{key} is null", F.col(key).isNull()), *validation_rules().get(feed, [])]
     return df.withColumn("broken_rule", F.coalesce(*[_rule(n, c) for n, c in rules]))
 
 
