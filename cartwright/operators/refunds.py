@@ -73,7 +73,7 @@ def refund_feed_sums(storefront: DataFrame, payments: DataFrame, pos: DataFrame)
     )
 
 
-def events_from_sums(sums: DataFrame) -> DataFrame:
+def events_from_sums(sums: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Refund events from per-feed sums; the storefront copy of a matching
     processor report is counted once."""
     amount = F.when(F.col("s") == F.col("p"), F.col("p") + F.col("t")).otherwise(
@@ -92,6 +92,7 @@ def events_from_sums(sums: DataFrame) -> DataFrame:
         "card_cents",
         "store_credit_cents",
         sources.alias("sources"),
+        *(keep or []),
     )
 
 
@@ -131,10 +132,7 @@ def refund_fact(
     few lines, so no window partition grows with the data.
     """
     sums = refund_feed_sums(storefront, payments, pos)
-    events = events_from_sums(sums).join(
-        sums.select("order_id", "refunded_at", "s"), ["order_id", "refunded_at"]
-    )
-    rest = events.select(
+    rest = events_from_sums(sums, keep=["s"]).select(
         "order_id", "refunded_at", (F.col("amount_cents") - F.col("s")).alias("rest")
     ).where(F.col("rest") > 0)
 
