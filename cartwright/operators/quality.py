@@ -256,11 +256,13 @@ def repetition_profile(df: DataFrame, key: str, feed: str) -> DataFrame:
     """One feed's repetition: rows, NULL keys, keys, repeated and conflicting keys,
     and exact repeat rows.
 
-    The feed is shuffled once by its key; counting distinct rows (grouped by
-    every column, NULLs equal) and then keys both run on that partitioning.
+    Distinct rows are counted first, grouped by every column (NULLs equal),
+    which spreads even the rows of one key - all NULL keys, say - over many
+    tasks; the per-key counts then aggregate those distinct rows with partial
+    aggregation before their shuffle, so no task receives a hot key's rows.
     """
     cols = df.columns
-    distinct_rows = df.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
