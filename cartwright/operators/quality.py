@@ -197,7 +197,12 @@ def foreign_key_check(feeds: dict[str, DataFrame]) -> DataFrame:
             .groupBy(F.col(ccol).alias("value"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
         )
-        keys = feeds[parent].select(F.col(pcol).alias("value")).where(F.col("value").isNotNull())
+        keys = (
+            feeds[parent]
+            .select(F.col(pcol).alias("value"))
+            .where(F.col("value").isNotNull())
+            .distinct()
+        )
         frames.append(
             counts.join(keys, "value", "left_anti").select(
                 F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "value", "n_rows"
@@ -335,3 +340,22 @@ def data_tests(
         "failures",
         F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")).alias("status"),
     )
+
+
+def over_refunded_orders(refundable: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders refunded for more than they could be refunded.
+
+    ``refundable`` is one row per eligible order with its refundable cents;
+    ``events`` are refund events. Refunds are summed per order first, then
+    joined on the order key; refunds of orders that were never refundable
+    count against a refundable total of 0.
+    """
+    refunded = events.groupBy("order_id").agg(F.sum("amount_cents").alias("refunded_cents"))
+    joined = refunded.join(refundable, "order_id", "left")
+    total = F.coalesce(F.col("total_cents"), F.lit(0)).cast("bigint")
+    return joined.where(F.col("refunded_cents") > total).select(
+        "order_id",
+        F.col("refunded_cents").cast("bigint").alias("refunded_cents"),
+        total.alias("refundable_cents"),
+        (F.col("refunded_cents") - total).cast("bigint").alias("excess_cents"),
+    )

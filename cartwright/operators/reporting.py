@@ -228,3 +228,22 @@ def control_totals(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
         cents_to_dollars("all_cents", 28).alias("total_all"),
         cents_to_dollars("real_cents", 28).alias("total_non_test"),
     )
+
+
+def revenue_by_tier_at_order_time(fact_booked: DataFrame, at_order_time: DataFrame) -> DataFrame:
+    """Booked revenue and orders of real orders per order month and the merchant
+    tier valid when each order was placed (NULL for unknown merchants).
+
+    ``at_order_time`` is one row per order (``merchant_at_order_time``); both
+    sides are keyed by order, and aggregation happens after that one join.
+    """
+    real = fact_booked.where(is_real_order("is_test")).select("order_id", "ordered_at", "revenue")
+    tiers = at_order_time.select("order_id", "tier_at_order")
+    return (
+        real.join(tiers, "order_id", "left")
+        .groupBy(month_start("ordered_at").alias("month"), "tier_at_order")
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        )
+    )

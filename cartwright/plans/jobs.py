@@ -350,3 +350,21 @@ def incremental_replay_by_day_job(spark: SparkSession, source_dir: str) -> DataF
 
     feeds = read_feeds(spark, source_dir, ORDER_FEEDS)
     return replay_by_day(spark, feeds, new_run_folder(spark, "order_fact_replay"))
+
+
+# --- further analysis ----------------------------------------------------------
+
+
+def over_refunded_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = read_feeds(spark, source_dir, ["shop_orders", "order_lines"])
+    refundable = reporting.refundable_order_totals(f["shop_orders"], f["order_lines"])
+    return quality.over_refunded_orders(refundable, _events(spark, source_dir))
+
+
+def revenue_by_tier_at_order_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, source_dir, ORDER_FEEDS)
+    fact = facts.build_order_fact_booked(feeds, DEFAULT_RUN_TS)
+    at_time = lookups.merchant_at_order_time(
+        latest_rows(feeds["shop_orders"], "order_id"), lookups.merchant_history(feeds["merchants"])
+    )
+    return reporting.revenue_by_tier_at_order_time(fact, at_time)
