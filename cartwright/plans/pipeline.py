@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -87,16 +88,36 @@ def adhoc_sql(spark: SparkSession, feeds: dict[str, DataFrame], query: str, run_
 # --- month partitions ------------------------------------------------------------
 
 
-def order_months(feeds: dict[str, DataFrame]) -> list[str]:
+def order_month_map(spark: SparkSession, feeds: dict[str, DataFrame], table_folder: str) -> DataFrame:
+    """Each current order's month, written once per run as a small table.
+
+    Every month's build reads its orders from this table instead of reducing
+    the whole order feed to current rows again; the written table also cuts
+    the lineage that each month's job would otherwise recompute.
+    """
+    path = f"{table_folder.rstrip('/')}/_order_months/{uuid.uuid4().hex}"
+    latest_rows(feeds["shop_orders"], "order_id").select(
+        "order_id", month_start("ordered_at").alias("order_month")
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def order_months(feeds: dict[str, DataFrame], month_map: DataFrame | None = None) -> list[str]:
     """Order months present among current orders, ascending (one row per month)."""
-    current = latest_rows(feeds["shop_orders"], "order_id")
-    rows = current.select(month_start("ordered_at").alias("m")).distinct().orderBy("m").collect()
-    return [r["m"].isoformat() for r in rows if r["m"] is not None]
+    if month_map is None:
+        month_map = latest_rows(feeds["shop_orders"], "order_id").select(
+            month_start("ordered_at").alias("order_month")
+        )
+    rows = month_map.select("order_month").distinct().orderBy("order_month").collect()
+    return [r[0].isoformat() for r in rows if r[0] is not None]
 
 
-def orders_of_month(feeds: dict[str, DataFrame], month: str) -> DataFrame:
-    current = latest_rows(feeds["shop_orders"], "order_id")
-    return current.where(month_start("ordered_at") == F.lit(month).cast("date")).select("order_id")
+def orders_of_month(feeds: dict[str, DataFrame], month: str, month_map: DataFrame | None = None) -> DataFrame:
+    if month_map is None:
+        month_map = latest_rows(feeds["shop_orders"], "order_id").select(
+            "order_id", month_start("ordered_at").alias("order_month")
+        )
+    return month_map.where(F.col("order_month") == F.lit(month).cast("date")).select("order_id")
 
 
 def backfill_by_month(
@@ -111,18 +132,25 @@ def backfill_by_month(
     resumes at the first unfinished month.
     """
     done = {m for m, e in current_months(spark, table_folder).items() if e["tag"] == run_ts}
-    for month in order_months(feeds):
+    month_map = order_month_map(spark, feeds, table_folder)
+    for month in order_months(feeds, month_map):
         if month in done:
             continue
-        build_month(spark, feeds, table_folder, month, run_ts)
+        build_month(spark, feeds, table_folder, month, run_ts, month_map)
     return read_months(spark, table_folder).select(facts.FACT_COLUMNS)
 
 
 def build_month(
-    spark: SparkSession, feeds: dict[str, DataFrame], table_folder: str, month: str, run_ts: str
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    table_folder: str,
+    month: str,
+    run_ts: str,
+    month_map: DataFrame | None = None,
 ) -> str:
     """Build and replace one month of the booked fact; other months are untouched."""
-    rows = facts.build_order_fact_booked(restrict_to_orders(feeds, orders_of_month(feeds, month)), run_ts)
+    ids = orders_of_month(feeds, month, month_map)
+    rows = facts.build_order_fact_booked(restrict_to_orders(feeds, ids), run_ts)
     path = new_month_folder(table_folder, month)
     rows.write.mode("errorifexists").parquet(path)
     commit_months(spark, table_folder, {month: path}, run_ts)
