@@ -19,7 +19,6 @@ from cartwright.functions.expressions import (
     is_real_order,
     ts_literal,
 )
-from cartwright.operators.current import latest_rows
 from cartwright.operators.facts import first_shipments, priced_shipment_lines, shipment_measures
 from cartwright.sources.schemas import FEED_KEYS
 
