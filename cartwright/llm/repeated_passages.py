@@ -122,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), *row_key(), F.struct("*").alias("row"))
     spans = repeated_spans(texts.select("text", "key_id", "key_text"), window)
-    joined = with_spans(texts, spans).select("row", "text", "spans")
+    joined = with_spans(texts.drop("text"), spans).select("row", F.coalesce("row.text", F.lit("")).alias("text"), "spans")
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = utf8(part["text"])
