@@ -127,12 +127,26 @@ def _stretch_rows(part: pa.RecordBatch, length: int) -> pa.RecordBatch | None:
     )
 
 
-def later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
-    """Ranges of bytes in windows that stand earlier too, among the stretches of ``table``."""
-    table = table.combine_chunks()
-    # Spaces between stretches can't be part of a window, so any byte will do.
-    text = np.frombuffer(b"\0".join(table["bytes"].to_pylist()) + b"\0", np.uint8)
-    sizes = np.array([len(b) for b in table["bytes"].to_pylist()]) + 1
+def later_copies(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
+    """Ranges of bytes in windows that stand earlier too, among the stretches of ``table``.
+
+    Of equal stretches only the earliest is sorted; the others are later copies from end to end.
+    """
+    ids, texts, first = (table[c].to_numpy() for c in ("key_id", "key_text", "first"))
+    strings = table["bytes"].to_pylist()
+    earliest: dict[bytes, int] = {}
+    same = np.arange(len(strings))
+    for i in np.lexsort((first, ids)).tolist():
+        same[i] = earliest.setdefault(strings[i], i)
+    chosen = np.fromiter(earliest.values(), np.int64)
+    sizes = np.array([len(b) for b in strings])
+    ranges = lambda of, a, b: pa.record_batch([pa.array(x) for x in (ids[of], texts[of], a, b)], ["key_id", "key_text", "first", "last"])
+    copies = np.flatnonzero((ids != ids[same]) | (first != first[same]))
+    yield ranges(copies, first[copies], first[copies] + sizes[copies])
+
+    # The bytes between stretches can't be part of a window, so any will do.
+    text = np.frombuffer(b"\0".join(earliest) + b"\0", np.uint8)
+    ids, texts, first, sizes = ids[chosen], texts[chosen], first[chosen], sizes[chosen] + 1
     begin = np.cumsum(sizes) - sizes
     row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     window = np.arange(len(text)) - begin[row] <= sizes[row] - 1 - length
@@ -145,9 +159,6 @@ def later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
     place, group = np.concatenate(members), np.concatenate(groups)
     several = np.bincount(group, minlength=count + 1)[group] > 1
     place, group = place[several], group[several]
-    if not len(place):
-        return None
-    ids, texts, first = (table[c].to_numpy() for c in ("key_id", "key_text", "first"))
     start = first[row[place]] + place - begin[row[place]]
     order = np.lexsort((start, ids[row[place]], group))
     place, group, start, doc = place[order], group[order], start[order], ids[row[place]][order]
@@ -155,15 +166,12 @@ def later_copies(table: pa.Table, length: int) -> pa.RecordBatch | None:
     leader = np.repeat(head, np.diff(np.append(head, len(group))))
     later = np.sort(place[(doc != doc[leader]) | (start != start[leader])])
     if not len(later):
-        return None
+        return
     new = np.append(True, (np.diff(later) > 1) | (row[later[1:]] != row[later[:-1]]))
     last = np.append(new[1:], True)
     of = row[later[new]]
     shift = first[of] - begin[of]
-    return pa.record_batch(
-        [pa.array(ids[of]), pa.array(texts[of]), pa.array(later[new] + shift), pa.array(later[last] + shift + length)],
-        ["key_id", "key_text", "first", "last"],
-    )
+    yield ranges(of, later[new] + shift, later[last] + shift + length)
 
 
 def remove_later_copies(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -185,8 +193,8 @@ def remove_later_copies(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, lambda b: b["bytes"].nbytes, SHARD_BYTES):
-            if table.num_rows and (out := later_copies(table, length)) is not None:
-                yield out
+            if table.num_rows:
+                yield from later_copies(table, length)
 
     shards = around.repartition("minimiser").sortWithinPartitions("minimiser")
     spans = shards.mapInArrow(sort, "key_id long, key_text long, first long, last long")
