@@ -18,6 +18,7 @@ from cartwright.plans.incremental import (
     upsert_by_key,
 )
 from cartwright.sources.tables import (
+    EMPTY_MONTH,
     commit_months,
     commit_version,
     current_months,
@@ -88,6 +89,14 @@ def adhoc_sql(spark: SparkSession, feeds: dict[str, DataFrame], query: str, run_
 # --- month partitions ------------------------------------------------------------
 
 
+#: The partition of orders without an order time.
+NO_MONTH = "1900-01-01"
+
+
+def _order_month():
+    return F.coalesce(month_start("ordered_at"), F.lit(NO_MONTH).cast("date"))
+
+
 def order_month_map(spark: SparkSession, feeds: dict[str, DataFrame], table_folder: str) -> DataFrame:
     """Each current order's month, written once per run as a small table.
 
@@ -97,7 +106,7 @@ def order_month_map(spark: SparkSession, feeds: dict[str, DataFrame], table_fold
     """
     path = f"{table_folder.rstrip('/')}/_order_months/{uuid.uuid4().hex}"
     latest_rows(feeds["shop_orders"], "order_id").select(
-        "order_id", month_start("ordered_at").alias("order_month")
+        "order_id", _order_month().alias("order_month")
     ).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -106,7 +115,7 @@ def order_months(feeds: dict[str, DataFrame], month_map: DataFrame | None = None
     """Order months present among current orders, ascending (one row per month)."""
     if month_map is None:
         month_map = latest_rows(feeds["shop_orders"], "order_id").select(
-            month_start("ordered_at").alias("order_month")
+            _order_month().alias("order_month")
         )
     rows = month_map.select("order_month").distinct().orderBy("order_month").collect()
     return [r[0].isoformat() for r in rows if r[0] is not None]
@@ -115,7 +124,7 @@ def order_months(feeds: dict[str, DataFrame], month_map: DataFrame | None = None
 def orders_of_month(feeds: dict[str, DataFrame], month: str, month_map: DataFrame | None = None) -> DataFrame:
     if month_map is None:
         month_map = latest_rows(feeds["shop_orders"], "order_id").select(
-            "order_id", month_start("ordered_at").alias("order_month")
+            "order_id", _order_month().alias("order_month")
         )
     return month_map.where(F.col("order_month") == F.lit(month).cast("date")).select("order_id")
 
@@ -131,9 +140,12 @@ def backfill_by_month(
     ``run_ts`` skips months already built under it, so a stopped backfill
     resumes at the first unfinished month.
     """
-    done = {m for m, e in current_months(spark, table_folder).items() if e["tag"] == run_ts}
+    stored = current_months(spark, table_folder)
+    done = {m for m, e in stored.items() if e["tag"] == run_ts}
     month_map = order_month_map(spark, feeds, table_folder)
-    for month in order_months(feeds, month_map):
+    months = order_months(feeds, month_map)
+    commit_months(spark, table_folder, {m: EMPTY_MONTH for m in stored if m not in months}, run_ts)
+    for month in months:
         if month in done:
             continue
         build_month(spark, feeds, table_folder, month, run_ts, month_map)
@@ -176,14 +188,16 @@ def monthly_partition_upsert(
     changed = changed_order_ids(feeds, since, include_since=include_since)
     batch = facts.build_order_fact_booked(restrict_to_orders(feeds, changed), run_ts)
     stored = read_months(spark, table_folder)
-    batch_m = batch.withColumn("order_month", month_start("ordered_at"))
+    batch_m = batch.withColumn("order_month", _order_month())
+    touched_months: list[str] = []
     if stored is None:
         merged = batch_m
     else:
-        stored_m = stored.select(facts.FACT_COLUMNS).withColumn("order_month", month_start("ordered_at"))
+        stored_m = stored.select(facts.FACT_COLUMNS).withColumn("order_month", _order_month())
         touched = stored_m.join(changed, "order_id", "left_semi").select("order_month").union(
             batch_m.select("order_month")
         ).distinct()
+        touched_months = [r[0].isoformat() for r in touched.collect()]
         kept = stored_m.join(touched, "order_month", "left_semi").join(
             batch.select("order_id"), "order_id", "left_anti"
         )
@@ -191,7 +205,9 @@ def monthly_partition_upsert(
     stage = new_month_folder(table_folder, "upsert")
     merged.write.mode("errorifexists").partitionBy("order_month").parquet(stage)
     months = [m.isoformat() for m in _staged_months(spark, stage)]
-    commit_months(spark, table_folder, {m: f"{stage}/order_month={m}" for m in months}, run_ts)
+    # A month whose last order moved away gets no folder and must not stay as it was.
+    emptied = {m: EMPTY_MONTH for m in touched_months if m not in months}
+    commit_months(spark, table_folder, emptied | {m: f"{stage}/order_month={m}" for m in months}, run_ts)
     return read_months(spark, table_folder).select(facts.FACT_COLUMNS)
 
 

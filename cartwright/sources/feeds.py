@@ -1,8 +1,8 @@
 """Reading the raw feeds.
 
 A feed folder holds one Parquet dataset per feed, named ``<feed>.parquet``.
-Feeds are read with their declared schema, so a file whose columns do not fit
-fails at read time instead of silently changing types.
+Feeds are read with their declared schema, so a value of
+another type fails at read time, and a missing or renamed column fails before.
 """
 
 from __future__ import annotations
@@ -20,8 +20,21 @@ def feed_path(folder: str, feed: str) -> str:
     return f"{folder.rstrip('/')}/{feed}.parquet"
 
 
+class MissingColumnsError(ValueError):
+    """Raised when a feed lacks declared columns, which would otherwise read as NULL."""
+
+
+def require_columns(spark: SparkSession, folder: str, feed: str) -> None:
+    """Compare a feed's own columns with the declared ones; only file footers are read."""
+    found = set(spark.read.parquet(feed_path(folder, feed)).columns)
+    missing = [c for c in FEED_SCHEMAS[feed].names if c not in found]
+    if missing:
+        raise MissingColumnsError(f"{feed} lacks {', '.join(missing)}")
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """One raw feed, read with its declared schema."""
+    """One raw feed, read with its declared schema; fails if the feed lacks a declared column."""
+    require_columns(spark, folder, feed)
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(folder, feed))
 
 

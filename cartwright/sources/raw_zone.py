@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.sources.feeds import feed_path
+from cartwright.sources.feeds import feed_path, require_columns
 from cartwright.sources.schemas import CORE_FEEDS, FEED_KEYS, FEED_SCHEMAS, FEEDS
 
 
@@ -57,6 +57,9 @@ def load_raw_zone(
     missing = [f for f in feeds if not _readable(spark, feed_path(source_dir, f), reader(spark, f))]
     if missing:
         raise MissingFeedsError(missing)
+    if reader is default_reader:
+        for feed in feeds:
+            require_columns(spark, source_dir, feed)
     counts = []
     for feed in feeds:
         df = reader(spark, feed)(feed_path(source_dir, feed))

@@ -74,13 +74,17 @@ def write_version(df: DataFrame, table_folder: str, partition_by: list[str] | No
 
 
 def read_table(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """A stored Parquet table, or None when there is none at ``path``."""
+    """A stored Parquet table, or None when there is none at ``path``.
+
+    A write that stopped before its commit can leave a folder without data
+    files; that is no table either.
+    """
     if path is None:
         return None
     try:
         return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if any(x in str(err) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
@@ -125,6 +129,10 @@ def current_version(spark: SparkSession, table_folder: str) -> DataFrame | None:
 # stored files untouched.
 
 
+#: Stands for the folder of a month that has lost all its rows.
+EMPTY_MONTH = ""
+
+
 def _manifest_path(table_folder: str) -> str:
     return f"{table_folder.rstrip('/')}/_manifest"
 
@@ -156,10 +164,9 @@ def current_months(spark: SparkSession, table_folder: str) -> dict[str, dict[str
 
 def read_months(spark: SparkSession, table_folder: str, schema=None) -> DataFrame | None:
     """The current contents of a month-partitioned table, or None if it has no months."""
-    months = current_months(spark, table_folder)
-    if not months:
+    paths = [m["path"] for _, m in sorted(current_months(spark, table_folder).items()) if m["path"] != EMPTY_MONTH]
+    if not paths:
         return None
-    paths = [m["path"] for _, m in sorted(months.items())]
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*paths)
 

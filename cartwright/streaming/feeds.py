@@ -26,7 +26,7 @@ from cartwright.operators.refunds import events_from_sums
 from cartwright.operators.reporting import daily_revenue
 from cartwright.plans.incremental import restrict_to_orders, upsert_by_key
 from cartwright.sources.schemas import EVENT_TIME, FEED_SCHEMAS, FEEDS
-from cartwright.sources.tables import commit_version, latest_commit, read_table
+from cartwright.sources.tables import commit_version, latest_commit, read_table, write_version
 
 
 def feed_stream(
@@ -311,8 +311,7 @@ def order_fact_stream(
         rebuilt = build_order_fact_booked(restrict_to_orders(raw, changed), stamp)
         previous = None if commit is None else spark.read.parquet(commit["version_path"])
         fact = upsert_by_key(previous, rebuilt, "order_id").select(FACT_COLUMNS)
-        fact_path = _batch_path(f"{root}/fact/versions", batch_id)
-        fact.write.mode("overwrite").parquet(fact_path)
+        fact_path = write_version(fact, f"{root}/fact/versions")
         new_fact = spark.read.parquet(fact_path)
 
         days = rebuilt.select(F.to_date("ordered_at").alias("order_date"))
@@ -323,22 +322,20 @@ def order_fact_stream(
                 )
             )
         days = days.distinct()
-        report_commit = latest_commit(spark, f"{root}/report")
         fresh = daily_revenue(new_fact.join(days, F.to_date("ordered_at") == days.order_date, "left_semi"))
-        if report_commit is None:
+        if commit is None:
             report = daily_revenue(new_fact)
         else:
-            old = spark.read.parquet(report_commit["version_path"])
+            old = spark.read.parquet(commit["report_path"])
             report = old.join(days, "order_date", "left_anti").unionByName(fresh)
-        report_path = _batch_path(f"{root}/report/versions", batch_id)
-        report.write.mode("overwrite").parquet(report_path)
-        commit_version(spark, f"{root}/report", report_path, batch_id=str(batch_id))
-        commit_version(spark, f"{root}/fact", fact_path, batch_id=str(batch_id))
+        report_path = write_version(report, f"{root}/report/versions")
+        # One row names both, so a stop before it leaves both tables as they were.
+        commit_version(spark, f"{root}/fact", fact_path, report_path=report_path, batch_id=str(batch_id))
 
     stream = order_feeds_stream(spark, landing, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    fact = spark.read.parquet(latest_commit(spark, f"{root}/fact")["version_path"])
-    report = spark.read.parquet(latest_commit(spark, f"{root}/report")["version_path"])
+    commit = latest_commit(spark, f"{root}/fact")
+    fact, report = spark.read.parquet(commit["version_path"]), spark.read.parquet(commit["report_path"])
     return {"fact": fact, "report": report.orderBy("order_date")}
 
 
