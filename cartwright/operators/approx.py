@@ -2,9 +2,9 @@
 
 Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``): each
 task keeps one fixed-size sketch per group and sketches merge across tasks,
-so the hot marketplace merchant costs the same memory as any other. For
-small groups the sketch holds its hashes as a list, which makes those
-counts exact. Percentiles use ``percentile_approx``, whose summary is also
+so the hot marketplace merchant costs the same memory as any other. Groups
+whose sketch says that they are small are counted exactly, since even a
+short list of hashes can hold two that collide. Percentiles use ``percentile_approx``, whose summary is also
 bounded and mergeable.
 """
 
@@ -23,26 +23,40 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct(column: str, lg_k: int = HLL_LG_K) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("bigint")
+# Groups with at most this many distinct values are counted exactly.
+EXACT_UP_TO = 100
+
+
+def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per group (NULL is one): about how many distinct non-NULL values it has.
+
+    Groups with at most ``EXACT_UP_TO`` values are exact: those whose estimate
+    lies within a fifth of that bound, many standard errors, are counted again.
+    Their values are few, so the second count stays small however many rows
+    the large groups have.
+    """
+    estimates = df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias("estimate"))
+    few = estimates.where(F.col("estimate") <= 1.2 * EXACT_UP_TO).select(F.col(group).alias("_few"))
+    counted = (
+        df.join(few, F.col(group).eqNullSafe(F.col("_few")), "left_semi")
+        .groupBy(F.col(group).alias("_group"))
+        .agg(F.count_distinct(value).alias("exact"))
+    )
+    both = estimates.join(counted, F.col(group).eqNullSafe(F.col("_group")), "left")
+    return both.select(group, F.coalesce("exact", "estimate").cast("bigint").alias("n"))
 
 
 def approx_daily_orders(shop_orders: DataFrame) -> DataFrame:
     """Approximate distinct real orders per order date, from the raw order feed."""
-    return (
-        shop_orders.where(is_real_order("is_test"))
-        .groupBy(F.to_date("ordered_at").alias("order_date"))
-        .agg(approx_distinct("order_id").alias("approx_orders"))
-    )
+    real = shop_orders.where(is_real_order("is_test"))
+    days = real.select(F.to_date("ordered_at").alias("order_date"), "order_id")
+    return approx_distinct(days, "order_date", "order_id").withColumnRenamed("n", "approx_orders")
 
 
 def approx_distinct_customers_by_merchant(shop_orders: DataFrame) -> DataFrame:
     """Approximate distinct customers per merchant over real orders' raw rows."""
-    return (
-        shop_orders.where(is_real_order("is_test"))
-        .groupBy("merchant_id")
-        .agg(approx_distinct("customer_id").alias("approx_customers"))
-    )
+    real = shop_orders.where(is_real_order("is_test")).select("merchant_id", "customer_id")
+    return approx_distinct(real, "merchant_id", "customer_id").withColumnRenamed("n", "approx_customers")
 
 
 def order_value_percentiles(fact_booked: DataFrame) -> DataFrame:

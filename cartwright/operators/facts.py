@@ -129,8 +129,13 @@ def _order_columns(orders: DataFrame) -> DataFrame:
 
 
 def _attach_merchant(df: DataFrame, merchants: DataFrame) -> DataFrame:
-    dim = merchants.select(
-        F.col("merchant_id").alias("_m_id"), "merchant_name", "customer_type"
+    """Name and type of each row's merchant; ``merchants`` are current rows.
+
+    Grouping by the key tells Catalyst that it is unique, so reports that use
+    neither column drop the join and the scan of the merchants.
+    """
+    dim = merchants.groupBy(F.col("merchant_id").alias("_m_id")).agg(
+        F.first("merchant_name").alias("merchant_name"), F.first("customer_type").alias("customer_type")
     )
     return df.join(dim, df.merchant_id == dim._m_id, "left").drop("_m_id")
 

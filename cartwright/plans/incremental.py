@@ -14,8 +14,9 @@ Three refresh rules are offered:
 * ``refresh_by_order_time`` - as documented: the watermark is the target's
   latest order time. Late rows for older orders are still missed.
 * ``refresh_changed_orders`` - rebuild every order whose own row, lines,
-  shipments or shipment lines landed since the last run. This closes the
-  gap: the result equals a full rebuild apart from the audit stamps.
+  shipments, shipment lines or merchant landed since the last run, and every
+  order that a re-sent line has left. This closes the gap: the result equals
+  a full rebuild apart from the audit stamps.
 """
 
 from __future__ import annotations
@@ -28,12 +29,16 @@ from pyspark.sql import functions as F
 from cartwright.functions.expressions import WATERMARK_FLOOR, ts_literal
 from cartwright.operators.current import latest_rows
 from cartwright.operators.facts import (
+    FACT_COLUMNS,
     build_order_fact,
     build_order_fact_booked,
     order_line_fact,
 )
 from cartwright.sources.tables import commit_version, latest_commit, write_version
 
+#: Feeds whose rows can change the order facts.
+LANDING_FEEDS = ["shop_orders", "order_lines", "shipments", "shipment_lines", "merchants"]
+
 
 def watermarks(target: DataFrame | None, columns: list[str], spark: SparkSession) -> DataFrame:
     """One row: the maximum of each column in the target, floored at 1900-01-01.
@@ -86,36 +91,59 @@ def unseen_keys(source: DataFrame, target: DataFrame | None, key: str) -> DataFr
     return rows.join(keys, key, "left_anti")
 
 
-def changed_order_ids(
-    feeds: dict[str, DataFrame],
-    since: str,
-    until: str | None = None,
-    include_since: bool = True,
-) -> DataFrame:
-    """Ids of orders with a row landed in ``[since, until)`` (or after ``since``
-    when ``include_since`` is false): the order's own row, a line or shipment
-    naming it, or a shipment line of one of its shipments.
+def landed_since(feeds: dict[str, DataFrame], since: str, include_since: bool = True) -> dict[str, DataFrame]:
+    """Rows of the order feeds landed at or after ``since``, with a flag ``restamp``.
 
-    Shipment lines reach their order through the current shipments. Every
-    branch filters on ``loaded_at`` at its scan, so only new rows are read
-    before the shuffle that makes the ids distinct.
+    The start time itself is always read again, since a row may land with the
+    same time after the run that recorded it. Unless ``include_since`` is set,
+    rows of exactly that time refresh their orders without restamping them.
     """
     lo = ts_literal(since)
+    new = F.lit(True) if include_since else F.col("loaded_at") > lo
+    return {f: feeds[f].where(F.col("loaded_at") >= lo).withColumn("restamp", new) for f in LANDING_FEEDS}
 
-    def landed(df: DataFrame) -> DataFrame:
-        cond = (F.col("loaded_at") >= lo) if include_since else (F.col("loaded_at") > lo)
-        if until is not None:
-            cond = cond & (F.col("loaded_at") < ts_literal(until))
-        return df.where(cond)
 
-    ships = latest_rows(feeds["shipments"], "shipment_id").select("shipment_id", "order_id")
-    parts = [
-        landed(feeds["shop_orders"]).select("order_id"),
-        landed(feeds["order_lines"]).select("order_id"),
-        landed(feeds["shipments"]).select("order_id"),
-        landed(feeds["shipment_lines"]).select("shipment_id").join(ships, "shipment_id").select("order_id"),
-    ]
-    return reduce(DataFrame.unionByName, parts).where(F.col("order_id").isNotNull()).distinct()
+def touched_orders(landed: dict[str, DataFrame], feeds: dict[str, DataFrame]) -> DataFrame:
+    """Orders whose fact rows the ``landed`` rows can change: ``order_id`` and ``restamp``.
+
+    A landed row names an order if it is the order's own row, a line or a
+    shipment with its id, or a shipment line of one of its shipments; such an
+    order is restamped when the row's flag says so. Orders that an earlier
+    version of a landed line named, and orders of landed merchants, take new
+    values but keep their stamps. ``feeds`` hold all rows, the landed ones too.
+    Every lookup starts from the landed keys, so the history is filtered
+    before it is shuffled any further.
+    """
+    parcels = landed["shipment_lines"].groupBy("shipment_id").agg(F.max("restamp").alias("restamp"))
+    named = [landed[f].select("order_id", "restamp") for f in ("shop_orders", "order_lines", "shipments")]
+    named.append(feeds["shipments"].join(parcels, "shipment_id").select("order_id", "restamp"))
+    left = feeds["order_lines"].join(landed["order_lines"].select("line_item_id"), "line_item_id", "left_semi")
+    sold = feeds["shop_orders"].join(landed["merchants"].select("merchant_id"), "merchant_id", "left_semi")
+    kept = [df.select("order_id", F.lit(False).alias("restamp")) for df in (left, sold)]
+    return (
+        reduce(DataFrame.unionByName, named + kept)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.max("restamp").alias("restamp"))
+    )
+
+
+def rebuild_orders(
+    target: DataFrame | None, feeds: dict[str, DataFrame], touched: DataFrame, run_ts: str
+) -> DataFrame:
+    """Booked fact rows of the touched orders, over all rows of ``feeds``.
+
+    Orders that are not to be restamped keep the stamps they have in ``target``.
+    """
+    rebuilt = build_order_fact_booked(restrict_to_orders(feeds, touched), run_ts)
+    if target is None:
+        return rebuilt
+    stamps = [c for c in FACT_COLUMNS if c.endswith("_dwh")]
+    stored = target.join(touched.where(~F.col("restamp")), "order_id", "left_semi").select(
+        "order_id", *[F.col(c).alias(f"_{c}") for c in stamps]
+    )
+    kept = {c: F.coalesce(f"_{c}", c) for c in stamps}
+    return rebuilt.join(stored, "order_id", "left").withColumns(kept).select(FACT_COLUMNS)
 
 
 def restrict_to_orders(feeds: dict[str, DataFrame], order_ids: DataFrame) -> dict[str, DataFrame]:
@@ -158,9 +186,6 @@ def latest_loaded_at(feeds: dict[str, DataFrame], names: list[str]) -> str:
     return WATERMARK_FLOOR if value is None else value.isoformat(sep=" ")
 
 
-ORDER_FEEDS = ["shop_orders", "order_lines", "shipments", "shipment_lines"]
-
-
 def orders_placed_since(feeds: dict[str, DataFrame], watermark: str) -> DataFrame:
     """Ids of current orders placed at or after the watermark.
 
@@ -202,9 +227,10 @@ def refresh_changed_orders(
     key), so its cost follows the changes, not the history; the merge then
     rewrites the target once.
     """
-    changed = changed_order_ids(feeds, since, include_since=include_since)
-    batch = build_order_fact_booked(restrict_to_orders(feeds, changed), run_ts)
-    return upsert_by_key(target, batch, "order_id")
+    if target is None:
+        return build_order_fact_booked(feeds, run_ts)
+    touched = touched_orders(landed_since(feeds, since, include_since), feeds)
+    return upsert_by_key(target, rebuild_orders(target, feeds, touched, run_ts), "order_id")
 
 
 def append_new_lines(target: DataFrame | None, order_lines: DataFrame, run_ts: str) -> DataFrame:
@@ -227,9 +253,9 @@ def changed_order_refresh(
 ) -> DataFrame:
     """One change-driven refresh of a versioned booked fact.
 
-    The run rebuilds orders with rows landed after the ``last_seen`` time its
-    previous run recorded (everything, for a table with no versions), and
-    records the largest ``loaded_at`` it saw as the next run's start.
+    The run rebuilds orders touched by rows landed from the ``last_seen`` time
+    on that its previous run recorded (everything, for a table with no
+    versions), and records the largest ``loaded_at`` it saw as the next run's start.
     Rerunning after a stop repeats the same merge, because the previous
     version and start stay current until the commit.
     """
@@ -238,7 +264,7 @@ def changed_order_refresh(
         target, since, include = None, WATERMARK_FLOOR, True
     else:
         target, since, include = spark.read.parquet(commit["version_path"]), commit["last_seen"], False
-    seen = latest_loaded_at(feeds, ORDER_FEEDS)
+    seen = latest_loaded_at(feeds, LANDING_FEEDS)
     refreshed = refresh_changed_orders(target, feeds, since, run_ts, include_since=include)
     return run_versioned_refresh(spark, table_folder, refreshed, last_seen=seen, run_ts=run_ts)
 

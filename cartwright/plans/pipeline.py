@@ -13,8 +13,10 @@ from cartwright.functions.expressions import cents_to_dollars, month_start, pars
 from cartwright.operators import facts, lookups, reporting, staging
 from cartwright.operators.current import latest_rows
 from cartwright.plans.incremental import (
-    changed_order_ids,
+    landed_since,
+    rebuild_orders,
     restrict_to_orders,
+    touched_orders,
     upsert_by_key,
 )
 from cartwright.sources.tables import (
@@ -179,29 +181,31 @@ def monthly_partition_upsert(
 ) -> DataFrame:
     """Change-driven refresh of a month-partitioned booked fact.
 
-    Orders changed since ``since`` are rebuilt; only the months holding them,
+    Orders touched since ``since`` are rebuilt; only the months holding them,
     in the stored table or in the rebuild, are rewritten. All affected
     months are written in one job, partitioned by month, to fresh folders,
     and then made current by a single manifest append, so a stop leaves every
     month either old or new and untouched months keep their files.
     """
-    changed = changed_order_ids(feeds, since, include_since=include_since)
-    batch = facts.build_order_fact_booked(restrict_to_orders(feeds, changed), run_ts)
     stored = read_months(spark, table_folder)
-    batch_m = batch.withColumn("order_month", _order_month())
+    changed = touched_orders(landed_since(feeds, since, include_since), feeds)
+    # Written once: the months to rewrite, the rows to replace and the new rows all come from it.
+    rebuilt = new_month_folder(table_folder, "rebuilt")
+    rebuild_orders(stored, feeds, changed, run_ts).withColumn("order_month", _order_month()).write.parquet(rebuilt)
+    batch = spark.read.parquet(rebuilt)
     touched_months: list[str] = []
     if stored is None:
-        merged = batch_m
+        merged = batch
     else:
         stored_m = stored.select(facts.FACT_COLUMNS).withColumn("order_month", _order_month())
-        touched = stored_m.join(changed, "order_id", "left_semi").select("order_month").union(
-            batch_m.select("order_month")
+        touched = stored_m.join(batch, "order_id", "left_semi").select("order_month").union(
+            batch.select("order_month")
         ).distinct()
         touched_months = [r[0].isoformat() for r in touched.collect()]
-        kept = stored_m.join(touched, "order_month", "left_semi").join(
-            batch.select("order_id"), "order_id", "left_anti"
+        kept = stored_m.where(F.col("order_month").isin([date.fromisoformat(m) for m in touched_months])).join(
+            batch, "order_id", "left_anti"
         )
-        merged = kept.unionByName(batch_m)
+        merged = kept.unionByName(batch)
     stage = new_month_folder(table_folder, "upsert")
     merged.write.mode("errorifexists").partitionBy("order_month").parquet(stage)
     months = [m.isoformat() for m in _staged_months(spark, stage)]
@@ -237,6 +241,7 @@ def landing_days(feeds: dict[str, DataFrame], names: list[str]) -> list[date]:
 
 
 ORDER_FEEDS = ["shop_orders", "order_lines", "shipments", "shipment_lines"]
+STAMPS = ["created_at_dwh", "updated_at_dwh"]
 
 
 def _day_cut(col: str = "day"):
@@ -249,12 +254,14 @@ def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> Dat
 
     For each day D, the refresh rebuilds the orders with a row landed on D,
     from the inputs as they stood at D + 1 day, stamped with that midnight.
+    An order that a line landed on D has left is rebuilt too, but not stamped.
     One day's result does not depend on another's, so all days are computed
     in one plan: the changed (order, day) pairs are joined to the rows of
     their orders landed before the pair's cut-off, and each pair is rebuilt
     from its own as-of current rows. Every join is on the order or line key;
     a pair only meets its own order's few rows. Returns, for each order, the
-    row of the last day in the range that rebuilt it.
+    row of the last day in the range that rebuilt it, with the last stamp, or
+    null if no day stamped it.
     """
     lo = F.lit(first.isoformat()).cast("date")
     hi = F.lit(last.isoformat()).cast("date")
@@ -271,20 +278,32 @@ def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> Dat
         .where(F.col("s_at") < _day_cut())
         .select("order_id", "day")
     )
-    pairs = (
-        reduce(
-            DataFrame.unionByName,
-            [
-                landed(feeds["shop_orders"]).select("order_id", "day"),
-                landed(feeds["order_lines"]).select("order_id", "day"),
-                landed(feeds["shipments"]).select("order_id", "day"),
-                bridge_days,
-            ],
-        )
+    versions = feeds["order_lines"].select("line_item_id", "order_id", F.col("loaded_at").alias("l_at"))
+    left_days = (
+        landed(feeds["order_lines"])
+        .select("line_item_id", "day")
+        .join(versions, "line_item_id")
+        .where(F.col("l_at") < _day_cut())
+        .select("order_id", "day", F.lit(False).alias("stamped"))
+    )
+    named = reduce(
+        DataFrame.unionByName,
+        [
+            landed(feeds["shop_orders"]).select("order_id", "day"),
+            landed(feeds["order_lines"]).select("order_id", "day"),
+            landed(feeds["shipments"]).select("order_id", "day"),
+            bridge_days,
+        ],
+    ).withColumn("stamped", F.lit(True))
+    touched = (
+        named.unionByName(left_days)
         .where(F.col("order_id").isNotNull())
-        .distinct()
+        .groupBy("order_id", "day")
+        .agg(F.max("stamped").alias("stamped"))
     )
+    pairs = touched.select("order_id", "day")
     cut = _day_cut()
+    stamps = touched.where("stamped").groupBy("order_id").agg(F.max(cut).alias("_stamp"))
 
     orders = (
         pairs.join(feeds["shop_orders"], "order_id")
@@ -344,10 +363,10 @@ def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> Dat
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
         F.col("total_quantity").cast("bigint").alias("total_quantity"),
         cents_to_dollars("revenue_cents").alias("revenue"),
-        F.col("_cut").alias("created_at_dwh"),
-        F.col("_cut").alias("updated_at_dwh"),
+        "_cut",
     )
-    return latest_rows(rows, "order_id", order_col="updated_at_dwh")
+    last = latest_rows(rows, "order_id", order_col="_cut").join(stamps, "order_id", "left")
+    return last.withColumns({c: F.col("_stamp") for c in STAMPS}).select(facts.FACT_COLUMNS)
 
 
 def refresh_merchant_attributes(
@@ -403,6 +422,10 @@ def replay_by_day(
             day = last + timedelta(days=1)
             continue
         rebuilt = daily_refreshes(feeds, day, last)
+        if target is not None:
+            stored = target.select("order_id", *[F.col(c).alias(f"_{c}") for c in STAMPS])
+            kept = {c: F.coalesce(c, f"_{c}") for c in STAMPS}
+            rebuilt = rebuilt.join(stored, "order_id", "left").withColumns(kept).select(facts.FACT_COLUMNS)
         merged = upsert_by_key(target, rebuilt, "order_id")
         start = datetime.combine(day, datetime.min.time()).isoformat(sep=" ")
         end = datetime.combine(last + timedelta(days=1), datetime.min.time()).isoformat(sep=" ")

@@ -24,7 +24,7 @@ from cartwright.operators.current import latest_rows
 from cartwright.operators.facts import FACT_COLUMNS, build_order_fact_booked, order_line_fact
 from cartwright.operators.refunds import events_from_sums
 from cartwright.operators.reporting import daily_revenue
-from cartwright.plans.incremental import restrict_to_orders, upsert_by_key
+from cartwright.plans.incremental import restrict_to_orders, touched_orders, upsert_by_key
 from cartwright.sources.schemas import EVENT_TIME, FEED_SCHEMAS, FEEDS
 from cartwright.sources.tables import commit_version, latest_commit, read_table, write_version
 
@@ -306,7 +306,8 @@ def order_fact_stream(
             .drop("batch_id")
             for f in ORDER_STREAM_FEEDS
         }
-        changed = _batch_orders(batch, raw)
+        landed = {f: batch.where(F.col("feed") == f).withColumn("restamp", F.lit(True)) for f in ORDER_STREAM_FEEDS}
+        changed = touched_orders(landed, raw)
         stamp = _processing_time(spark)
         rebuilt = build_order_fact_booked(restrict_to_orders(raw, changed), stamp)
         previous = None if commit is None else spark.read.parquet(commit["version_path"])
@@ -339,27 +340,6 @@ def order_fact_stream(
     return {"fact": fact, "report": report.orderBy("order_date")}
 
 
-def _batch_orders(batch: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """Orders touched by a batch's rows; shipment lines reach theirs through shipments."""
-    ships = latest_rows(raw["shipments"], "shipment_id").select("shipment_id", "order_id")
-    direct = batch.where(F.col("feed").isin("shop_orders", "order_lines", "shipments")).select(
-        "order_id"
-    )
-    via_bridge = (
-        batch.where(F.col("feed") == "shipment_lines").select("shipment_id").join(ships, "shipment_id")
-    ).select("order_id")
-    merchants = batch.where(F.col("feed") == "merchants").select("merchant_id").distinct()
-    via_merchant = (
-        latest_rows(raw["shop_orders"], "order_id").join(merchants, "merchant_id", "left_semi")
-    ).select("order_id")
-    return (
-        direct.unionByName(via_bridge)
-        .unionByName(via_merchant)
-        .where(F.col("order_id").isNotNull())
-        .distinct()
-    )
-
-
 def _processing_time(spark: SparkSession) -> str:
     """The batch's processing time as zone-free UTC text (read once per batch)."""
     from datetime import datetime, timezone

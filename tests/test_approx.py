@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwright.functions.expressions import is_real_order, month_start
+from cartwright.operators.approx import approx_distinct
 from cartwright.plans import jobs
 from cartwright.sources.feeds import read_feed
 
@@ -58,3 +59,8 @@ def test_percentiles_within_rank_bound(spark, data_dir):
             exact_rank = next(i for i, v in enumerate(vals, 1) if i >= q * n)
             ranks = [i for i, v in enumerate(vals, 1) if v == got]
             assert ranks and min(abs(i - exact_rank) for i in ranks) <= 0.01 * n + 1
+
+
+def test_groups_of_a_hundred_values_are_exact(spark):
+    groups = spark.range(5_000_000).selectExpr("nullif(id div 100, 7) AS k", "id AS v")
+    assert approx_distinct(groups, "k", "v").where("n <> 100").count() == 0

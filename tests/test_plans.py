@@ -46,3 +46,8 @@ def test_dedup_pushes_filters_and_prunes_columns(spark, data_dir):
     lines_schema = [line for line in plan.splitlines() if "ReadSchema" in line and "line_item_id" in line]
     assert lines_schema and all("product_id" not in line for line in lines_schema)
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.daily_revenue_booked_job, jobs.daily_revenue_job, jobs.revenue_reconciliation_job])
+def test_reports_without_merchant_columns_never_read_merchants(spark, data_dir, job):
+    assert "merchant_name" not in _plan(job(spark, str(data_dir / "sf0.001")))

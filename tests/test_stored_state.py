@@ -8,7 +8,7 @@ import pytest
 from fixtures import edge_feeds, ts
 
 from cartwright.operators.facts import build_order_fact_booked
-from cartwright.plans import pipeline
+from cartwright.plans import incremental, pipeline
 from cartwright.sources.feeds import MissingColumnsError, read_feed
 from cartwright.sources.raw_zone import load_raw_zone
 from cartwright.sources.schemas import FEED_SCHEMAS, FEEDS
@@ -79,3 +79,49 @@ def test_a_missing_column_fails_before_any_raw_table_changes(spark, tmp_path):
     assert not (tmp_path / "raw").exists()
     with pytest.raises(MissingColumnsError):
         read_feed(spark, source, "refunds_pos")
+
+
+def _with_moved_lines(spark, feeds):
+    """The feeds after line L01 moves from O1 to O3, L03 loses its order, and merchant M2 is renamed."""
+    lines = [
+        ("L01", "O3", "P1", 2, 1000, "fulfilled", datetime(2025, 4, 2)),
+        ("L03", None, "P1", 3, 2000, "fulfilled", datetime(2025, 4, 2)),
+    ]
+    merchants = [("M2", "Gamma", "B2B", "ENT", ts(1, 1), datetime(2025, 4, 2))]
+    new = {"order_lines": lines, "merchants": merchants}
+    return feeds | {f: feeds[f].union(spark.createDataFrame(rows, FEED_SCHEMAS[f])) for f, rows in new.items()}
+
+
+@pytest.mark.parametrize("way", ["refresh", "months", "replay", "stream"])
+def test_the_order_that_a_line_left_is_rebuilt(spark, tmp_path, way):
+    before, folder = edge_feeds(spark), str(tmp_path / "fact")
+    after = _with_moved_lines(spark, before)
+    first, second = "2025-04-01 00:00:00", "2025-04-03 00:00:00"
+    if way == "refresh":
+        incremental.changed_order_refresh(spark, folder, before, first)
+        table = incremental.changed_order_refresh(spark, folder, after, second)
+    elif way == "months":
+        pipeline.backfill_by_month(spark, before, folder, first)
+        table = pipeline.monthly_partition_upsert(spark, after, folder, first, second)
+    elif way == "replay":
+        table = pipeline.replay_by_day(spark, {f: after[f] for f in streams.ORDER_STREAM_FEEDS}, folder, block_days=30)
+    else:
+        landing = str(tmp_path / "landing")
+        for part, source in enumerate((before, after)):
+            for f in streams.ORDER_STREAM_FEEDS:
+                source[f].coalesce(1).write.parquet(f"{landing}/{f}/part-{part}")
+            table = streams.order_fact_stream(spark, landing, folder, str(tmp_path / "progress"))["fact"]
+    values = [c for c in table.columns if not c.endswith("_dwh")]
+    whole = build_order_fact_booked(after, second)
+    assert sorted(map(str, table.select(values).collect())) == sorted(map(str, whole.select(values).collect()))
+    if way != "stream":
+        stamped = {r.order_id for r in table.collect() if r.updated_at_dwh == datetime(2025, 4, 3)}
+        assert stamped == {"O3"}
+
+
+def test_a_row_landing_at_the_last_seen_time_is_not_lost(spark, tmp_path):
+    feeds, folder = edge_feeds(spark), str(tmp_path / "fact")
+    incremental.changed_order_refresh(spark, folder, feeds, RUN)
+    late = spark.createDataFrame([("L99", "O4", "P1", 1, 100, "pending", datetime(2025, 3, 1))], FEED_SCHEMAS["order_lines"])
+    feeds |= {"order_lines": feeds["order_lines"].union(late)}
+    assert _orders(incremental.changed_order_refresh(spark, folder, feeds, RUN)) == _orders(build_order_fact_booked(feeds, RUN))
