@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _MEMORY_ENTRIES = 1 << 23
+_JOINED_ENTRIES = 1 << 20
 _FAR = np.int32(1 << 30)
 
 
@@ -38,16 +39,26 @@ class BucketQueue:
             block = (at, len(places))
         self._blocks[byte].append(block)
 
+    def _load(self, block: np.ndarray | tuple[int, int]) -> np.ndarray:
+        if isinstance(block, tuple):
+            self._file.seek(block[0])
+            return np.frombuffer(self._file.read(8 * block[1]), np.int32).reshape(2, -1)
+        return block
+
     def blocks(self, byte: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All blocks of a byte in order, also those that are pushed while this goes on."""
-        i = 0
-        while i < len(self._blocks[byte]):
-            block = self._blocks[byte][i]
-            if isinstance(block, tuple):
-                self._file.seek(block[0])
-                block = np.frombuffer(self._file.read(8 * block[1]), np.int32).reshape(2, -1)
-            yield block[0], block[1]
-            i += 1
+        """All entries of a byte in order, also those that are pushed while this goes on.
+
+        Blocks that wait together are joined, since most of them are tiny.
+        """
+        waiting, i = self._blocks[byte], 0
+        while i < len(waiting):
+            joined, size = [], 0
+            while i < len(waiting) and size < _JOINED_ENTRIES:
+                joined.append(self._load(waiting[i]))
+                size += joined[-1].shape[1]
+                i += 1
+            places, common = joined[0] if len(joined) == 1 else np.concatenate(joined, axis=1)
+            yield places, common
 
     def all(self, byte: int) -> tuple[np.ndarray, np.ndarray]:
         found = list(self.blocks(byte)) or [(np.zeros(0, np.int32),) * 2]
