@@ -2,43 +2,37 @@
 
 The model reads bytes. Spark counts every run of four bytes of all documents,
 by language, and derives from them an interpolated Kneser-Ney model with three
-discounts. It is stored as arrays of hashed runs in sorted order with their log
-probabilities. Texts whose perplexity is far above their language's usual range
-(noise), or far below it (text that repeats itself), are rejected.
+discounts. The model grows with the corpus, so no task holds it whole: it is
+stored as a sorted table of runs, and texts travel in blocks that each receive
+the entries of their own runs, as sorted arrays. Texts whose perplexity is far
+above their language's usual range (noise), or far below it (text that repeats
+itself), are rejected.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.llm.arrays import IS_SPACE, Ranges, map_texts, mix, utf8, word_spans
+from cartwright.llm.arrays import IS_SPACE, Ranges, by_bytes, map_texts, utf8, word_spans
 from cartwright.sources.tables import new_run_folder
 
 ORDER = 4
-#: Runs are hashed to so many bits. That bounds the model: 2**24 entries of 8 bytes.
-HASH_BITS = 24
 #: Width of the accepted band on each side of the middle half, in widths of that half.
 BAND = 4.0
 MIN_WORDS = 50
-_COUNT_BYTES = 4 << 20
+#: Text bytes in one block; a longer text is a block of its own.
+_BLOCK_BYTES = 8 << 20
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-class PerplexityModel(NamedTuple):
-    """Hashed (language, run) keys in sorted order; each with the log probability of its last byte."""
-
-    keys: np.ndarray
-    log_probability: np.ndarray
-    unseen: float
-
-
 def _codes(data: np.ndarray) -> np.ndarray:
     """For each byte, the run of ``ORDER`` bytes that ends there, in one number; white space counts as a space."""
     padded = np.concatenate([np.full(ORDER - 1, 32, np.uint8), np.where(IS_SPACE[data], 32, data)]).astype(np.uint32)
@@ -48,26 +42,46 @@ def _codes(data: np.ndarray) -> np.ndarray:
     return code
 
 
-def _language_numbers(column: pa.Array) -> tuple[np.ndarray, list[str]]:
-    coded = column.fill_null("").dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+def _keys(part: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
+    """For each byte of a batch, its language's number and its run in one number; and the languages."""
+    data, offsets = utf8(part["text"])
+    lang = part["lang"].dictionary_encode()
+    numbers = np.repeat(lang.indices.to_numpy().astype(np.uint64), np.diff(offsets))
+    return numbers << np.uint64(32) | _codes(data), lang.dictionary
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Gather the rows of ``docs`` in compressed Arrow blocks: ``block``, a random number, and ``body``.
+
+    Store the result before reading it twice, since a second run draws other numbers.
+    """
+
+    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
+        body = pa.BufferOutputStream()
+        with pa.ipc.new_stream(body, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(part)
+        return pa.record_batch([pa.array([uuid.uuid4().int >> 65]), pa.array([body.getvalue().to_pybytes()])], ["block", "body"])
+
+    return map_texts(docs, pack, "block long, body binary", limit=_BLOCK_BYTES)
+
 
+def _unpack(body: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(body.as_buffer()).read_next_batch()
 
-def count_runs(docs: DataFrame) -> DataFrame:
-    """How often each run of bytes occurs in the texts of each language: ``lang``, ``run``, ``n``."""
 
-    def count(part: pa.RecordBatch) -> pa.RecordBatch | None:
-        data, offsets = utf8(part["text"])
-        if not len(data):
-            return None
-        lang, names = _language_numbers(part["lang"])
-        keys = np.repeat(lang.astype(np.uint64) << np.uint64(32), np.diff(offsets)) | _codes(data)
-        keys, n = np.unique(keys, return_counts=True)
-        of = pa.DictionaryArray.from_arrays(pa.array((keys >> np.uint64(32)).astype(np.int32)), pa.array(names, pa.string())).cast(pa.string())
-        return pa.record_batch([of, pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n)], ["lang", "run", "n"])
+def count_runs(blocks: DataFrame) -> DataFrame:
+    """How often each run of bytes occurs in each language of each block: ``block``, ``lang``, ``run``, ``n``."""
 
-    counted = map_texts(docs.select("text", "lang"), count, "lang string, run long, n long", limit=_COUNT_BYTES)
-    return counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, body in zip(batch["block"], batch["body"]):
+                keys, names = _keys(_unpack(body))
+                keys, n = np.unique(keys, return_counts=True)
+                lang = names.take(pa.array(keys >> np.uint64(32)))
+                run = pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64))
+                yield pa.record_batch([pa.repeat(block, len(keys)), lang, run, pa.array(n)], ["block", "lang", "run", "n"])
+
+    return blocks.mapInArrow(count, "block long, lang string, run long, n long")
 
 
 def smoothed(counts: DataFrame) -> DataFrame:
@@ -103,42 +117,17 @@ def smoothed(counts: DataFrame) -> DataFrame:
     return lower.select("lang", "run", "p")
 
 
-def _keys(names: list[str], lang: np.ndarray, code: np.ndarray) -> np.ndarray:
-    salt = np.array([int.from_bytes(n.encode()[:8].ljust(8, b"\0"), "little") for n in names] or [0], np.uint64)
-    return (mix(mix(salt)[lang] ^ code.astype(np.uint64)) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
-
-
-def fit(docs: DataFrame) -> PerplexityModel:
-    """Count all of ``docs`` and return the model, whose size ``HASH_BITS`` bounds."""
-    folder = new_run_folder(docs.sparkSession, "perplexity")
-    count_runs(docs).write.parquet(f"{folder}/runs")
-    spark = docs.sparkSession
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang, names = _language_numbers(batch["lang"])
-            keys = _keys(names, lang, batch["run"].to_numpy())
-            yield pa.record_batch([pa.array(keys), pa.array(np.log(batch["p"].to_numpy()).astype(np.float32))], ["key", "value"])
-
-    packed = smoothed(spark.read.parquet(f"{folder}/runs")).mapInArrow(pack, "key int, value float")
-    table = packed.groupBy("key").agg(F.max("value").alias("value")).toArrow()
-    keys, values = table["key"].to_numpy(), table["value"].to_numpy()
-    order = np.argsort(keys)
-    return PerplexityModel(keys[order], values[order], float(values.min(initial=0.0)) - 2.0)
-
-
-def mean_surprise(model: PerplexityModel, part: pa.RecordBatch) -> np.ndarray:
-    """The log perplexity of each text of a batch; 0 for empty texts."""
-    data, offsets = utf8(part["text"])
-    lang, names = _language_numbers(part["lang"])
-    sizes = np.diff(offsets)
-    if not len(data) or not len(model.keys):
-        return np.zeros(len(sizes))
-    keys = _keys(names, np.repeat(lang, sizes), _codes(data))
-    at = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1)
-    value = np.where(model.keys[at] == keys, model.log_probability[at], model.unseen)
-    sums = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
-    return -(sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
+def mean_surprise(part: pa.RecordBatch, entries: pa.Table) -> np.ndarray:
+    """The log perplexity of each text of a batch, whose runs all have ``entries`` (``lang``, ``run``, ``p``); 0 for empty texts."""
+    _, offsets = utf8(part["text"])
+    keys, names = _keys(part)
+    entries = entries.filter(pc.is_in(entries["lang"], value_set=names))
+    lang = pc.index_in(entries["lang"], value_set=names).to_numpy().astype(np.uint64)
+    known = lang << np.uint64(32) | entries["run"].to_numpy().astype(np.uint64)
+    order = np.argsort(known)
+    value = np.log(entries["p"].to_numpy())[order][np.searchsorted(known[order], keys)]
+    sums = np.concatenate([[0.0], np.cumsum(value)])
+    return -(sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
 
 
 def _per_document(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -198,16 +187,25 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "quality")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
-    shared = spark.sparkContext.broadcast(fit(texts))
+    text_blocks(texts).write.option("compression", "none").parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    count_runs(blocks).write.option("compression", "zstd").parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    model = smoothed(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")))
+    model.sortWithinPartitions("lang", "run").write.parquet(f"{folder}/model")
+    entries = runs.drop("n").join(spark.read.parquet(f"{folder}/model"), ["lang", "run"])
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    def judge(part: pa.RecordBatch) -> pa.RecordBatch:
+    def measure(part: pa.RecordBatch, entries: pa.Table) -> pa.RecordBatch:
         counts = plain_counts(part)
-        columns = [part["doc_id"], part["lang"], *(pa.array(counts[n].astype(np.int64)) for n in names), pa.array(mean_surprise(shared.value, part))]
+        columns = [part["doc_id"], part["lang"], *(pa.array(counts[n].astype(np.int64)) for n in names), pa.array(mean_surprise(part, entries))]
         return pa.record_batch(columns, ["doc_id", "lang", *names, "log_perplexity"])
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    map_texts(texts, judge, f"doc_id {key}, lang string, {', '.join(f'{n} long' for n in names)}, log_perplexity double").write.parquet(f"{folder}/scores")
+    def judge(block: pa.Table, entries: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([measure(part, entries) for part in by_bytes(_unpack(block["body"][0]))])
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, {', '.join(f'{n} long' for n in names)}, log_perplexity double"
+    blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(judge, schema).write.parquet(f"{folder}/scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scores = spark.read.parquet(f"{folder}/scores").withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75])

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cartwright.llm.quality import count_runs, judge_quality, smoothed
+from cartwright.llm.quality import count_runs, judge_quality, smoothed, text_blocks
 
 
 def counts(text):
@@ -40,6 +40,7 @@ def test_counts_and_verdicts(make_docs, odd_texts):
 
 def test_probabilities_of_a_context_add_up_to_less_than_one(make_docs):
     draw = random.Random(5)
-    model = smoothed(count_runs(make_docs([prose(draw, 300) for _ in range(5)])))
+    runs = count_runs(text_blocks(make_docs([prose(draw, 300) for _ in range(5)])))
+    model = smoothed(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")))
     total = [r[0] for r in model.groupBy("lang", F.shiftright("run", 8)).agg(F.sum("p").alias("p")).select("p").collect()]
     assert 0.2 < min(total) and max(total) < 1.0001
