@@ -58,7 +58,8 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
     def pack(part: pa.RecordBatch) -> pa.RecordBatch:
         body = pa.BufferOutputStream()
-        with pa.ipc.new_stream(body, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
+        with pa.ipc.new_stream(body, part.schema, options=options) as stream:
             stream.write_batch(part)
         return pa.record_batch([pa.array([uuid.uuid4().int >> 65]), pa.array([body.getvalue().to_pybytes()])], ["block", "body"])
 
@@ -193,7 +194,7 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     runs = spark.read.parquet(f"{folder}/runs")
     model = smoothed(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")))
     model.sortWithinPartitions("lang", "run").write.parquet(f"{folder}/model")
-    entries = runs.drop("n").join(spark.read.parquet(f"{folder}/model"), ["lang", "run"])
+    entries = runs.drop("n").join(spark.read.parquet(f"{folder}/model"), ["lang", "run"]).select("block", "lang", "run", F.col("p").cast("float").alias("p"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def measure(part: pa.RecordBatch, entries: pa.Table) -> pa.RecordBatch:
