@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from cartwright.operators.refunds import refund_events, refund_fact, refund_source_mismatches
 from cartwright.sources.schemas import FEED_SCHEMAS
 
@@ -77,15 +79,19 @@ def test_allocation_is_exact_and_rounds_largest_remainder(spark):
     assert totals == events
 
 
-def test_leftover_cents_go_to_largest_remainders(spark):
+@pytest.mark.parametrize(
+    ("prices", "cents"),
+    [
+        ([100, 200], [333, 666]),  # exact shares
+        ([200, 100, 100], [499, 250, 250]),  # 499.5, 249.75, 249.75: two cents are left
+        ([100, 100], [500, 499]),  # a tie goes to the smaller line id
+    ],
+)
+def test_leftover_cents_go_to_largest_remainders(spark, prices, cents):
     s, p, t, _ = _feeds(spark)
     lines = spark.createDataFrame(
-        [
-            ("L7", "O4", "P", 1, 100, "fulfilled", LOAD),
-            ("L8", "O4", "P", 1, 200, "fulfilled", LOAD),
-        ],
+        [(f"L{7 + i}", "O4", "P", 1, price, "fulfilled", LOAD) for i, price in enumerate(prices)],
         FEED_SCHEMAS["order_lines"],
     )
     alloc = {r["line_item_id"]: r["refund_cents"] for r in refund_fact(s, p, t, lines).where("order_id = 'O4'").collect()}
-    # 999 * 1/3 = 333.0, 999 * 2/3 = 666.0: no leftover; shares are exact.
-    assert alloc == {"L7": 333, "L8": 666}
+    assert alloc == {f"L{7 + i}": c for i, c in enumerate(cents)}
