@@ -358,3 +358,21 @@ def over_refunded_orders(refundable: DataFrame, events: DataFrame) -> DataFrame:
         total.alias("refundable_cents"),
         (F.col("refunded_cents") - total).cast("bigint").alias("excess_cents"),
     )
+
+
+class FailedChecksError(AssertionError):
+    """Raised when data tests end in errors; names each with its number of failures."""
+
+    def __init__(self, failed: dict[str, int]):
+        super().__init__("failed data tests: " + ", ".join(f"{name} ({n})" for name, n in failed.items()))
+        self.failed = failed
+
+
+def require_passing(results: DataFrame) -> None:
+    """Stop the run if any row of ``data_tests`` has the status error; warnings pass.
+
+    Only the failed checks reach the Spark driver, one small row each.
+    """
+    failed = results.where(F.col("status") == "error").orderBy("check_name").collect()
+    if failed:
+        raise FailedChecksError({r["check_name"]: r["failures"] for r in failed})
