@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.arrays import IS_SPACE, documents, map_texts, utf8, word_spans
 from cartwright.llm.components import connected_components
+from cartwright.llm.spans import row_key
 from cartwright.sources.tables import new_run_folder
 
 #: First bit and width of each block.
@@ -208,6 +209,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     )
 
 
+def first_of_each_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
+    """The ``row_key`` of one row of each group of near duplicates: the least, and null ids only where there are no others.
+
+    Groups are those of ``near_duplicates``, but fingerprints are linked by
+    themselves and not by ids, so rows whose id is null or stands at several
+    texts belong to the group of their own text.
+    """
+    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "simhash")
+    names = ["key_id", "key_text"]
+
+    def hashed(part: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch([*(part[n] for n in names), pa.array(fingerprints(part, shingle).view(np.int64))], [*names, "fingerprint"])
+
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), *row_key())
+    map_texts(texts, hashed, "key_id long, key_text long, fingerprint long").write.parquet(f"{folder}/prints")
+    no_id = (F.col("key_id") == F.lit(-(1 << 63))).alias("no_id")
+    classes = spark.read.parquet(f"{folder}/prints").groupBy("fingerprint").agg(F.min(F.struct(no_id, *names)).alias("least"))
+    roots = connected_components(linked_fingerprints(classes.select("fingerprint", F.col("fingerprint").alias("id")), most))
+    named = classes.join(roots, F.col("fingerprint") == F.col("u"), "left")
+    return named.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least").alias("least")).select(*(f"least.{n}" for n in names))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the table ``documents`` into near duplicates."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

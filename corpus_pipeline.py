@@ -15,7 +15,8 @@ from cartwright.llm.language import UNKNOWN, identify_language
 from cartwright.llm.mixing import mix_sources
 from cartwright.llm.packing import pack_documents
 from cartwright.llm.repeated_passages import remove_repeated_passages
-from cartwright.llm.simhash import near_duplicates
+from cartwright.llm.simhash import first_of_each_group
+from cartwright.llm.spans import row_key
 from cartwright.sources.tables import new_run_folder
 
 #: Documents without a language that takes this share of their words are rejected.
@@ -29,9 +30,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    first = near_duplicates(docs, shingle=4, most=4).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the least id of each group of near duplicates.
+
+    Texts decide, not ids: a null id is kept where its group has no other, and
+    different texts stay although they share an id.
+    """
+    key = ["key_id", "key_text"]
+    keyed = docs.select(F.struct("*").alias("row"), *row_key())
+    return keyed.join(first_of_each_group(docs, shingle=4, most=4), key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_stages_take_effect(make_docs, tmp_path):
     assert len(texts) - 1 not in kept["repeated passages"]
     assert all(shared not in t and len(t.split()) >= 49 for t in kept["repeated passages"].values())
     assert corpus_pipeline.run(spark, str(tmp_path)).filter("length > 1024 or offset + length > 1024").count() == 0
+
+
+def test_near_duplicates_with_null_and_repeated_ids(make_docs):
+    draw = random.Random(2)
+    a, b, c, d, e = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(80)) for _ in range(5))
+    docs = make_docs([a, b, c, d, d, e, e, e], doc_id=[None, None, 7, 7, 9, None, 4, 4])
+    kept = corpus_pipeline.one_of_each_group(docs.sparkSession, docs, "").collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(a, 0), (b, 0), (c, 7), (d, 7), (e, 4)])
