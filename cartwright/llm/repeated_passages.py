@@ -7,6 +7,11 @@ windows with the same minimiser travel together, as one packed string with a
 windows are sorted and counted. Windows are only compared under one minimiser,
 so two different windows are taken for one only if both of their 64-bit hashes
 agree.
+
+A passage that many documents share would send a large part of the corpus to one
+bucket. Minimisers with much more text than others are therefore looked for in a
+sample first, and their windows are dealt out and counted one by one instead.
+Both ways find the same windows, so the sample decides on the load only.
 """
 
 from __future__ import annotations
@@ -15,15 +20,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.arrays import Ranges, documents, map_texts, sliding_min, utf8, word_spans
 from cartwright.llm.spans import marked, row_key, with_spans
+from cartwright.sources.tables import new_run_folder
 
 #: Words in the runs that minimisers are chosen from.
 _RUN = 8
 _ROWS_AT_ONCE = 1 << 15
+#: Bytes of packed rows from which a minimiser is crowded, and the share of documents that is searched for such.
+CROWDED_BYTES = 1 << 20
+_SAMPLE = 1 / 64
+#: The most crowded minimisers that are told apart; their list is sent to all tasks.
+_MOST_CROWDED = 1 << 20
+#: Of a packed row, besides its windows.
+_ROW_BYTES = 28
+_PACKED = "minimiser long, key_id long, key_text long, first int, windows binary"
 
 
 def packed_windows(part: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
@@ -62,9 +78,11 @@ def _count(table: pa.Table, window: int) -> pa.RecordBatch | None:
     """Sort and count the windows of ``table`` under their minimisers."""
     if not table.num_rows:
         return None
-    table = table.combine_chunks()
+    # Offsets of 64 bits keep a column of any size in one chunk.
+    large = table.schema.set(table.schema.get_field_index("windows"), pa.field("windows", pa.large_binary()))
+    table = table.cast(large).combine_chunks()
     packed = table["windows"].chunk(0)
-    offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1].astype(np.int64) // 8
+    offsets = np.frombuffer(packed.buffers()[1], np.int64)[packed.offset : packed.offset + len(packed) + 1] // 8
     hashes = np.frombuffer(packed.buffers()[2], "<u8")[offsets[0] : offsets[-1]]
     sizes = np.diff(offsets)
     row = np.repeat(np.arange(len(sizes)), sizes)
@@ -85,8 +103,53 @@ def _count(table: pa.Table, window: int) -> pa.RecordBatch | None:
     return pa.record_batch([*columns, pa.array(begin + at[head]), pa.array(begin + at[tail] + window)], ["key_id", "key_text", "first", "last"])
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """Ranges of words in windows that occur more than once; ``docs`` has ``text`` and the columns of ``row_key``."""
+def crowded_minimisers(docs: DataFrame, window: int, most: int = CROWDED_BYTES, sample: float = _SAMPLE) -> np.ndarray:
+    """Sorted minimisers that hold over ``most`` bytes of packed rows, judged by a share ``sample`` of the rows."""
+    some = docs.sample(sample, seed=5) if sample < 1 else docs
+    size = F.sum(F.octet_length("windows") + _ROW_BYTES)
+    packed = map_texts(some, lambda p: packed_windows(p, window), _PACKED)
+    found = packed.groupBy("minimiser").agg(size.alias("size")).filter(F.col("size") > most * sample)
+    return np.sort(np.array([r[0] for r in found.orderBy(F.desc("size")).limit(_MOST_CROWDED).collect()], np.int64))
+
+
+def _single_windows(part: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each window of packed rows."""
+    sizes = pc.binary_length(part["windows"]).to_numpy() // 8
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = np.frombuffer(b"".join(part["windows"].to_pylist()), "<i8")
+    columns = [part[c].take(pa.array(of)) for c in ("minimiser", "key_id", "key_text")]
+    first = part["first"].to_numpy()[of].astype(np.int64) + place
+    return pa.record_batch([*columns, pa.array(first), pa.array(hashes)], ["minimiser", "key_id", "key_text", "first", "hash"])
+
+
+def _crowded_spans(docs: DataFrame, window: int, crowded: Broadcast) -> DataFrame:
+    """Repeated windows of crowded minimisers: counted within tasks first, then found again by a join that Spark can split."""
+
+    def single(part: pa.RecordBatch) -> pa.RecordBatch | None:
+        packed = packed_windows(part, window)
+        return packed and _single_windows(packed.filter(pa.array(np.isin(packed["minimiser"].to_numpy(), crowded.value))))
+
+    folder = new_run_folder(docs.sparkSession, "passages")
+    map_texts(docs, single, "minimiser long, key_id long, key_text long, first long, hash long").write.parquet(folder)
+    windows = docs.sparkSession.read.parquet(folder)
+    repeated = windows.groupBy("minimiser", "hash").agg(F.count("*").alias("n")).filter("n > 1")
+    found = windows.join(repeated, ["minimiser", "hash"])
+    return found.select("key_id", "key_text", "first", (F.col("first") + window).alias("last"))
+
+
+def repeated_spans(docs: DataFrame, window: int, crowded: np.ndarray | None = None) -> DataFrame:
+    """Ranges of words in windows that occur more than once; ``docs`` has ``text`` and the columns of ``row_key``.
+
+    The windows of the minimisers in ``crowded`` (sorted; else those of
+    ``crowded_minimisers``) do not meet in one task.
+    """
+    crowded = crowded_minimisers(docs, window) if crowded is None else crowded
+    shared = docs.sparkSession.sparkContext.broadcast(crowded)
+
+    def usual(part: pa.RecordBatch) -> pa.RecordBatch | None:
+        packed = packed_windows(part, window)
+        return packed and packed.filter(pa.array(~np.isin(packed["minimiser"].to_numpy(), shared.value)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -105,9 +168,9 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         if held and (out := _count(pa.Table.from_batches(held), window)) is not None:
             yield out
 
-    packed = map_texts(docs, lambda p: packed_windows(p, window), "minimiser long, key_id long, key_text long, first int, windows binary")
-    grouped = packed.repartition("minimiser").sortWithinPartitions("minimiser")
-    return grouped.mapInArrow(count, "key_id long, key_text long, first long, last long")
+    grouped = map_texts(docs, usual, _PACKED).repartition("minimiser").sortWithinPartitions("minimiser")
+    spans = grouped.mapInArrow(count, "key_id long, key_text long, first long, last long")
+    return spans.unionByName(_crowded_spans(docs, window, shared)) if len(crowded) else spans
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
