@@ -6,6 +6,10 @@ range the two least are chosen, put in the order in which they stand in the
 text, and hashed together. Two texts agree in a range if they share both runs
 and their order, so shuffled paragraphs lower the likeness.
 
+Short texts leave ranges with fewer than two runs, which would record no order.
+Their runs are hashed again, in as many rounds as fill the ranges; a range takes
+its runs from the earliest rounds, so short and long texts stay comparable.
+
 Everything here is built from Spark's own functions.
 """
 
@@ -22,6 +26,9 @@ _RANGE_BITS = 6
 #: A hash and a place in one number: the place has the lower 31 bits.
 _PLACE_BITS = 31
 _DIGITS = 6
+#: Runs, over all rounds, that leave hardly any range with fewer than two (3 in 1000); and bits for a number below that.
+_ENOUGH = 512
+_ENOUGH_BITS = 9
 
 
 def _hash_of(x: Column) -> Column:
@@ -63,6 +70,22 @@ def _numbered(again: str) -> Column:
     return F.when(F.size(values) > 0, F.flatten(F.transform(spans, renumber))).otherwise(values)
 
 
+def _refilled(run: str) -> Column:
+    """The runs of a short text under the hashes of all rounds: range, round, hash and index in ``run``, in one number each."""
+    count = F.size(run)
+    rounds = F.ceil(F.lit(_ENOUGH) / count).cast("int")
+
+    def entry(x: Column, i: Column, turn: Column) -> Column:
+        hashed = F.when(turn == 0, x).otherwise(F.xxhash64(_hash_of(x), turn))
+        after_range = F.shiftrightunsigned(F.shiftleft(hashed, _RANGE_BITS), _RANGE_BITS + 2 * _ENOUGH_BITS)
+        range_ = F.shiftleft(_range_of(hashed), 64 - _RANGE_BITS)
+        turn = F.shiftleft(turn.cast("long"), 64 - _RANGE_BITS - _ENOUGH_BITS)
+        return range_.bitwiseOR(turn).bitwiseOR(F.shiftleft(after_range, _ENOUGH_BITS)).bitwiseOR(i.cast("long"))
+
+    turns = F.sequence(F.lit(0), rounds - 1)
+    return F.sort_array(F.flatten(F.transform(turns, lambda turn: F.transform(run, lambda x, i: entry(x, i, turn)))))
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, an array with a number for each range that holds a run: the range, then 18 bits of hash.
 
@@ -76,14 +99,18 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     )
     # The first has no neighbour before it; comparing with null is never true.
     repeats = lambda x, i: F.coalesce(_hash_of(x.bitwiseXOR(F.get(run, i - 1))) == 0, F.lit(False))
-    def pair(x: Column, i: Column) -> Column:
-        other = F.get(least, i + 1)
-        alone = other.isNull() | (_range_of(x) != _range_of(other))
+    short = F.size(run).between(1, _ENOUGH - 1)
+    run_of = lambda v: F.when(short, F.get(run, v.bitwiseAND(F.lit(_ENOUGH - 1)).cast("int"))).otherwise(v)
+
+    def pair(v: Column, i: Column) -> Column:
+        after = F.get(least, i + 1)
+        alone = after.isNull() | (_range_of(v) != _range_of(after))
+        x, other = run_of(v), run_of(after)
         ordered = F.when(_place_of(x) < _place_of(other), F.xxhash64(_hash_of(x), _hash_of(other)))
         hashed = F.when(alone, F.xxhash64(_hash_of(x))).otherwise(F.coalesce(ordered, F.xxhash64(_hash_of(other), _hash_of(x))))
         low = _DIGITS * 4 - _RANGE_BITS
-        digits = F.shiftleft(_range_of(x) + (1 << _RANGE_BITS - 1), low).bitwiseOR(F.shiftrightunsigned(hashed, 64 - low))
-        follows = (i > 0) & (_range_of(x) == _range_of(F.get(least, i - 1)))
+        digits = F.shiftleft(_range_of(v) + (1 << _RANGE_BITS - 1), low).bitwiseOR(F.shiftrightunsigned(hashed, 64 - low))
+        follows = (i > 0) & (_range_of(v) == _range_of(F.get(least, i - 1)))
         return F.when(~follows, digits)
 
     return (
@@ -92,7 +119,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
         .drop(unit)
         .withColumn(again, F.filter(run, repeats))
         .withColumn(run, F.when(F.size(again) > 0, F.sort_array(F.concat(F.filter(run, lambda x, i: ~repeats(x, i)), _numbered(again)))).otherwise(F.col(run)))
-        .withColumn(least, F.filter(run, lambda x, i: (i < 2) | (_range_of(x.bitwiseXOR(F.get(run, i - 2))) != 0)))
+        .withColumn(least, F.when(short, _refilled(run)).otherwise(F.col(run)))
+        .withColumn(least, F.filter(least, lambda x, i: (i < 2) | (_range_of(x.bitwiseXOR(F.get(least, i - 2))) != 0)))
         .withColumn(name, F.array_compact(F.transform(least, pair)))
         .drop(run, again, least)
     )

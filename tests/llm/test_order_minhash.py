@@ -37,3 +37,11 @@ def test_likeness_falls_with_edits_and_with_moved_text(spark):
     table = spark.createDataFrame([(" ".join(words), " ".join(x)) for x in (words, few, many, moved)], "a string, b string")
     near = [r[0] for r in with_fingerprint(with_fingerprint(table, "a", "x"), "b", "y").select(likeness("x", "y")).collect()]
     assert near[0] == 1 and near[0] > near[1] > near[2] and near[3] < 0.6
+
+
+def test_likeness_of_short_texts_falls_when_their_halves_are_swapped(spark):
+    draw = random.Random(6)
+    texts = [[f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(40)]
+    table = spark.createDataFrame([(" ".join(t), " ".join(t[30:] + t[:30])) for t in texts], "a string, b string")
+    near = with_fingerprint(with_fingerprint(table, "a", "x"), "b", "y").agg(F.avg(likeness("x", "y")), F.min(F.size("x"))).first()
+    assert near[0] < 0.55 and near[1] >= 60
