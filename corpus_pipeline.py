@@ -19,14 +19,10 @@ from cartwright.llm.simhash import first_of_each_group
 from cartwright.llm.spans import row_key
 from cartwright.sources.tables import new_run_folder
 
-#: Documents without a language that takes this share of their words are rejected.
-LEAST_SHARE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are mostly in one language; null and wordless texts go."""
-    judged = identify_language(docs)
-    return judged.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select("row.*")
+    """Keep documents in any known language or mix of languages; null and wordless texts go."""
+    return identify_language(docs).filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,3 +33,14 @@ def test_near_duplicates_with_null_and_repeated_ids(make_docs):
     docs = make_docs([a, b, c, d, d, e, e, e], doc_id=[None, None, 7, 7, 9, None, 4, 4])
     kept = corpus_pipeline.one_of_each_group(docs.sparkSession, docs, "").collect()
     assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(a, 0), (b, 0), (c, 7), (d, 7), (e, 4)])
+
+
+def test_text_in_three_languages_is_kept(make_docs):
+    draw = random.Random(3)
+    # Made-up languages, each with letters of its own.
+    text = lambda letters, n: " ".join("".join(draw.choice(letters) for _ in range(6)) for _ in range(n))
+    letters = {"en": "abcdefgh", "de": "ijklmnop", "fr": "qrstuvwx"}
+    langs = [*letters] * 30
+    docs = make_docs([*(text(letters[x], 60) for x in langs), " ".join(text(x, 40) for x in letters.values())], lang=[*langs, None])
+    kept = corpus_pipeline.known_language(docs.sparkSession, docs, "")
+    assert kept.filter("doc_id = 90").count() == 1
