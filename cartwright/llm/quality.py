@@ -25,7 +25,7 @@ from cartwright.sources.tables import new_run_folder
 
 ORDER = 4
 #: Width of the accepted band on each side of the middle half, in widths of that half.
-BAND = 4.0
+BAND = 1.5
 MIN_WORDS = 50
 #: Text bytes in one block; a longer text is a block of its own.
 _BLOCK_BYTES = 8 << 20

@@ -38,6 +38,19 @@ def test_counts_and_verdicts(make_docs, odd_texts):
     assert judge_quality(make_docs([])).count() == 0
 
 
+def test_a_few_strange_words_are_enough_for_rejection(make_docs):
+    draw = random.Random(4)
+    texts = [prose(draw, 90) for _ in range(200)]
+    # Made-up noise: some words of the last texts are replaced by random letters.
+    for k in (2, 3, 4, 5, 6, 8, 10):
+        words = prose(draw, 90).split()
+        for i in range(k):
+            words[8 * i] = "".join(draw.choice("qxzjkvw") for _ in range(6))
+        texts.append(" ".join(words))
+    kept = {r.doc_id: r.kept for r in judge_quality(make_docs(texts)).collect()}
+    assert all(kept[i] for i in range(200)) and not any(kept[i] for i in range(201, 207))
+
+
 def test_probabilities_of_a_context_add_up_to_less_than_one(make_docs):
     draw = random.Random(5)
     runs = count_runs(text_blocks(make_docs([prose(draw, 300) for _ in range(5)])))
