@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.expressions import is_real_order, ts_literal
+from cartwright.functions.expressions import is_real_order
 from cartwright.operators.current import latest_rows
 from cartwright.operators.facts import build_order_fact, build_order_fact_booked, build_order_line_fact, order_line_fact
 from cartwright.operators.lookups import lkp_merchants, lkp_products
@@ -35,6 +35,7 @@ from cartwright.plans.incremental import (
     unseen_keys,
     watermark_value,
 )
+from cartwright.sources.feeds import landed
 from cartwright.sources.warehouse import Parts, Warehouse
 
 #: Stored tables and their keys.
@@ -145,34 +146,33 @@ def _recent_orders(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: st
 def _new_lines(warehouse: Warehouse, order_lines: DataFrame, run_ts: str) -> Parts:
     """Append lines whose key isn't stored; only lines with a row landed since the last run can be such."""
     name = "order_line_fact"
-    landed = order_lines.where(F.col("loaded_at") >= ts_literal(warehouse.state(name)["last_seen"])).select("line_item_id")
-    current = latest_rows(order_lines.join(landed, "line_item_id", "left_semi"), "line_item_id")
-    stored = warehouse.read(name, warehouse.parts_with(name, landed, "line_item_id"))
+    sent = landed(order_lines, since=warehouse.state(name)["last_seen"]).select("line_item_id")
+    current = latest_rows(order_lines.join(sent, "line_item_id", "left_semi"), "line_item_id")
+    stored = warehouse.read(name, warehouse.parts_with(name, sent, "line_item_id"))
     return warehouse.append(name, order_line_fact(unseen_keys(current, stored, "line_item_id"), run_ts), "line_item_id")
 
 
-def incremental_run(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str, parts: int = PARTS) -> DataFrame:
+def update_tables(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str, parts: int = PARTS, rebuild: bool = False) -> None:
     """Bring all seven tables up to date and publish them together.
 
     The lookups are replaced. ``order_fact`` takes orders placed since its
     latest load stamp, ``order_fact_booked`` all orders that landed rows can
-    change, and ``order_line_fact`` unseen lines. In a warehouse without these
-    tables everything is built from the feeds. A NULL or repeated key in a
-    fact raises ``FailedChecksError`` and changes no table; a revenue gap only
-    warns. Returns one row for each table: its rows, and how many keys were
-    added or changed.
+    change, and ``order_line_fact`` unseen lines. With ``rebuild``, or in a
+    warehouse without these tables, everything is built from the feeds. A NULL
+    or repeated key in a fact raises ``FailedChecksError`` and changes no
+    table; a revenue gap only warns.
     """
-    before = {name: warehouse.parts(name) for name in KEYS}
-    first = not all(before.values())
+    held = {name: warehouse.parts(name) for name in KEYS}
+    if rebuild := rebuild or not all(held.values()):
+        held = {name: {} for name in KEYS}
     seen = latest_loaded_at(feeds, LANDING_FEEDS)
-    if first:
+    if rebuild:
         built = {
             "order_fact": build_order_fact(feeds, run_ts),
             "order_fact_booked": build_order_fact_booked(feeds, run_ts),
             "order_line_fact": build_order_line_fact(feeds, run_ts),
         }
         written = {name: warehouse.write(name, fact, KEYS[name], parts) for name, fact in built.items()}
-        before = {name: {} for name in KEYS}
     else:
         written = {
             "order_fact": _recent_orders(warehouse, feeds, run_ts),
@@ -180,29 +180,39 @@ def incremental_run(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: s
             "order_line_fact": _new_lines(warehouse, feeds["order_lines"], run_ts),
         }
 
-    folders = lambda held: {f for part in held.values() for f in part}
-    after = {name: before[name] | written[name] for name in FACTS}
+    folders = lambda parts: {f for part in parts.values() for f in part}
+    after = {name: held[name] | written[name] for name in FACTS}
     facts = {name: warehouse.read_folders(folders(after[name])) for name in FACTS}
     check_keys(facts)
     lines, orders = latest_rows(feeds["order_lines"], "line_item_id"), latest_rows(feeds["shop_orders"], "order_id")
     gap = revenue_reconciliation(facts["order_fact"], lines, orders).first()
     if gap:
-        warnings.warn(f"order_fact has {gap.discrepancy} less revenue than its lines", RevenueGapWarning, stacklevel=2)
+        warnings.warn(f"order_fact has {gap.discrepancy} less revenue than its lines", RevenueGapWarning, stacklevel=3)
 
     for name, lookup in (("lkp_merchants", lkp_merchants(feeds["merchants"])), ("lkp_products", lkp_products(feeds["products"]))):
         written[name] = warehouse.write(name, lookup)
     for name, fact in REPORTS.items():
-        old, new = (warehouse.read_folders(folders(a[fact]) - folders(b[fact])) for a, b in ((before, after), (after, before)))
-        report = warehouse.read_folders(folders(before[name]))
+        old, new = (warehouse.read_folders(folders(a[fact]) - folders(b[fact])) for a, b in ((held, after), (after, held)))
+        report = warehouse.read_folders(folders(held[name]))
         if new is not None:
             written[name] = warehouse.write(name, shifted_totals(report, old, new).coalesce(1))
-    whole = {name: 1 for name in written if name not in FACTS} | ({name: parts for name in FACTS} if first else {})
+    whole = {name: 1 for name in written if name not in FACTS} | ({name: parts for name in FACTS} if rebuild else {})
     warehouse.commit(written, of=whole, state={"last_seen": seen, "run_ts": run_ts})
-    warehouse.publish()
+    warehouse.publish(names=KEYS)
+
 
+def incremental_run(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str, parts: int = PARTS) -> DataFrame:
+    """Update all tables and report one row for each: its rows, and how many keys were added or changed.
+
+    Only folders that the run replaced are compared. They never change, so the
+    report can be read later too.
+    """
+    folders = lambda name: {f for part in warehouse.parts(name).values() for f in part}
+    before = {name: folders(name) for name in KEYS}
+    update_tables(warehouse, feeds, run_ts, parts)
     compared = []
     for name in KEYS:
-        now = folders(before[name] | written.get(name, {}))
-        old, new = warehouse.read_folders(folders(before[name]) - now), warehouse.read_folders(now - folders(before[name]))
+        now = folders(name)
+        old, new = warehouse.read_folders(before[name] - now), warehouse.read_folders(now - before[name])
         compared.append(compare_tables(name, old, new, warehouse.read_folders(now)))
     return reduce(DataFrame.unionByName, compared)

@@ -34,6 +34,7 @@ from cartwright.operators.facts import (
     build_order_fact_booked,
     order_line_fact,
 )
+from cartwright.sources.feeds import landed
 from cartwright.sources.tables import commit_version, latest_commit, write_version
 
 #: Feeds whose rows can change the order facts.
@@ -100,11 +101,11 @@ def landed_since(feeds: dict[str, DataFrame], since: str, include_since: bool =
     """
     lo = ts_literal(since)
     new = F.lit(True) if include_since else F.col("loaded_at") > lo
-    return {f: feeds[f].where(F.col("loaded_at") >= lo).withColumn("restamp", new) for f in LANDING_FEEDS}
+    return {f: landed(feeds[f], since=since).withColumn("restamp", new) for f in LANDING_FEEDS}
 
 
-def touched_orders(landed: dict[str, DataFrame], feeds: dict[str, DataFrame]) -> DataFrame:
-    """Orders whose fact rows the ``landed`` rows can change: ``order_id`` and ``restamp``.
+def touched_orders(new_rows: dict[str, DataFrame], feeds: dict[str, DataFrame]) -> DataFrame:
+    """Orders whose fact rows the landed ``new_rows`` can change: ``order_id`` and ``restamp``.
 
     A landed row names an order if it is the order's own row, a line or a
     shipment with its id, or a shipment line of one of its shipments; such an
@@ -114,11 +115,11 @@ def touched_orders(landed: dict[str, DataFrame], feeds: dict[str, DataFrame]) ->
     Every lookup starts from the landed keys, so the history is filtered
     before it is shuffled any further.
     """
-    parcels = landed["shipment_lines"].groupBy("shipment_id").agg(F.max("restamp").alias("restamp"))
-    named = [landed[f].select("order_id", "restamp") for f in ("shop_orders", "order_lines", "shipments")]
+    parcels = new_rows["shipment_lines"].groupBy("shipment_id").agg(F.max("restamp").alias("restamp"))
+    named = [new_rows[f].select("order_id", "restamp") for f in ("shop_orders", "order_lines", "shipments")]
     named.append(feeds["shipments"].join(parcels, "shipment_id").select("order_id", "restamp"))
-    left = feeds["order_lines"].join(landed["order_lines"].select("line_item_id"), "line_item_id", "left_semi")
-    sold = feeds["shop_orders"].join(landed["merchants"].select("merchant_id"), "merchant_id", "left_semi")
+    left = feeds["order_lines"].join(new_rows["order_lines"].select("line_item_id"), "line_item_id", "left_semi")
+    sold = feeds["shop_orders"].join(new_rows["merchants"].select("merchant_id"), "merchant_id", "left_semi")
     kept = [df.select("order_id", F.lit(False).alias("restamp")) for df in (left, sold)]
     return (
         reduce(DataFrame.unionByName, named + kept)

@@ -3,8 +3,9 @@
 Each job takes a Spark session and the folder that holds the feeds as
 ``<feed>.parquet`` and returns a lazy DataFrame; nothing runs until the caller
 acts on it. Jobs that store tables write them under the session's shared
-checkpoint folder (see ``cartwright.sources.tables``), each run in a folder of
-its own.
+checkpoint folder: lookups, raw tables and a full refresh replace the tables of
+the warehouse there (see ``cartwright.sources.warehouse``), and other jobs write
+each run to a folder of its own.
 
 Jobs stamp facts with ``run_ts``; the default is a fixed time so that two runs
 over the same feeds give identical tables.
@@ -19,6 +20,7 @@ from cartwright.operators.current import current_orders, latest_rows
 from cartwright.sources.feeds import read_feed, read_feeds
 from cartwright.sources.schemas import CORE_FEEDS, FEEDS
 from cartwright.sources.tables import new_run_folder, publish_table, publish_view
+from cartwright.sources.warehouse import Warehouse
 
 DEFAULT_RUN_TS = "2026-09-01 00:00:00"
 
@@ -71,12 +73,12 @@ def current_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lkp_merchants_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = lookups.lkp_merchants(read_feed(spark, source_dir, "merchants"))
-    return publish_table(df, f"{new_run_folder(spark, 'lkp_merchants')}/lkp_merchants")
+    return Warehouse(spark).replace({"lkp_merchants": df})["lkp_merchants"]
 
 
 def lkp_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     df = lookups.lkp_products(read_feed(spark, source_dir, "products"))
-    return publish_table(df, f"{new_run_folder(spark, 'lkp_products')}/lkp_products")
+    return Warehouse(spark).replace({"lkp_products": df})["lkp_products"]
 
 
 def order_fact_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -312,7 +314,7 @@ def order_value_percentiles_job(spark: SparkSession, source_dir: str) -> DataFra
 def raw_zone_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from cartwright.sources.raw_zone import load_raw_zone
 
-    return load_raw_zone(spark, source_dir, new_run_folder(spark, "raw_zone"))
+    return load_raw_zone(Warehouse(spark), source_dir)
 
 
 def validated_load_with_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,8 +336,7 @@ def csv_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     from cartwright.plans.pipeline import full_refresh
 
-    feeds = read_feeds(spark, source_dir, CORE_FEEDS)
-    return full_refresh(spark, feeds, new_run_folder(spark, "full_refresh"), run_ts)
+    return full_refresh(Warehouse(spark), read_feeds(spark, source_dir, CORE_FEEDS), run_ts)
 
 
 def backfill_by_month_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:

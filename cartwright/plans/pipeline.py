@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.expressions import cents_to_dollars, month_start, parse_test_flag
 from cartwright.operators import facts, lookups, reporting, staging
 from cartwright.operators.current import latest_rows
+from cartwright.plans.daily_run import update_tables
 from cartwright.plans.incremental import (
     landed_since,
     rebuild_orders,
@@ -26,11 +27,11 @@ from cartwright.sources.tables import (
     current_months,
     latest_commit,
     new_month_folder,
-    publish_table,
     publish_view,
     read_months,
     write_version,
 )
+from cartwright.sources.warehouse import Warehouse
 
 
 def _count(df: DataFrame, name: str) -> DataFrame:
@@ -39,33 +40,18 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def full_refresh(
-    spark: SparkSession, feeds: dict[str, DataFrame], dest: str, run_ts: str
-) -> DataFrame:
+def full_refresh(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str) -> DataFrame:
     """Rebuild every layer from the raw feeds, ignoring anything stored before.
 
-    Publishes the six staging views and the ``daily_revenue`` view, and stores
-    ``lkp_merchants``, ``lkp_products``, ``order_fact`` and ``order_line_fact``
-    under ``dest``, replacing earlier versions there. Nothing stored is read,
-    so the replacement never overwrites a path the job reads. Returns one row
-    per published object with its row count.
+    Publishes the six staging views and the ``daily_revenue`` view, and
+    replaces all stored tables of the warehouse together, so the next everyday
+    run goes on from here. Returns one row per staging view, lookup, fact of
+    the warehouse's own definition and report, with its row count.
     """
-    published: dict[str, DataFrame] = {}
-    for model, (feed, fn) in staging.STAGING_MODELS.items():
-        published[model] = publish_view(fn(feeds[feed]), model)
-    root = dest.rstrip("/")
-    published["lkp_merchants"] = publish_table(
-        lookups.lkp_merchants(feeds["merchants"]), f"{root}/lkp_merchants"
-    )
-    published["lkp_products"] = publish_table(
-        lookups.lkp_products(feeds["products"]), f"{root}/lkp_products"
-    )
-    order_fact = publish_table(facts.build_order_fact(feeds, run_ts), f"{root}/order_fact")
-    published["order_fact"] = order_fact
-    published["order_line_fact"] = publish_table(
-        facts.build_order_line_fact(feeds, run_ts), f"{root}/order_line_fact"
-    )
-    published["daily_revenue"] = publish_view(reporting.daily_revenue(order_fact), "daily_revenue")
+    published = {model: publish_view(fn(feeds[feed]), model) for model, (feed, fn) in staging.STAGING_MODELS.items()}
+    update_tables(warehouse, feeds, run_ts, rebuild=True)
+    published |= {name: warehouse.read(name) for name in ("lkp_merchants", "lkp_products", "order_fact", "order_line_fact")}
+    published["daily_revenue"] = publish_view(warehouse.read("daily_revenue").drop("priced_orders"), "daily_revenue")
     return reduce(DataFrame.unionByName, [_count(df, name) for name, df in published.items()])
 
 

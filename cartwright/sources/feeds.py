@@ -45,20 +45,27 @@ def read_feeds(
     return {name: read_feed(spark, folder, name) for name in feeds}
 
 
-def landed_before(feeds: dict[str, DataFrame], before: str) -> dict[str, DataFrame]:
-    """The feeds as they stood at ``before``: rows with ``loaded_at`` earlier than it.
+def landed(df: DataFrame, since: str | None = None, before: str | None = None) -> DataFrame:
+    """Rows whose ``loaded_at`` is at or after ``since`` and earlier than ``before``.
 
-    The filter is on a plain column, so it reaches the Parquet scan as a pushed
-    filter and row groups that landed later are skipped.
+    The filter is on a plain column, so it reaches the Parquet scan and skips
+    row groups. A raw table stored by landing month is filtered on that month
+    too, so that files of other months aren't even opened.
     """
-    cutoff = ts_literal(before)
-    return {name: df.where(F.col("loaded_at") < cutoff) for name, df in feeds.items()}
+    for limit, holds in ((since, lambda c, t: c >= t), (before, lambda c, t: c < t)):
+        if limit is not None:
+            df = df.where(holds(F.col("loaded_at"), ts_literal(limit)))
+            if "landed_month" in df.columns:
+                month = F.trunc(ts_literal(limit), "month")
+                df = df.where(F.col("landed_month") >= month if limit is since else F.col("landed_month") <= month)
+    return df
+
+
+def landed_before(feeds: dict[str, DataFrame], before: str) -> dict[str, DataFrame]:
+    """The feeds as they stood at ``before``."""
+    return {name: landed(df, before=before) for name, df in feeds.items()}
 
 
 def landed_between(feeds: dict[str, DataFrame], start: str, end: str) -> dict[str, DataFrame]:
     """Rows that landed in ``[start, end)``."""
-    lo, hi = ts_literal(start), ts_literal(end)
-    return {
-        name: df.where((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
-        for name, df in feeds.items()
-    }
+    return {name: landed(df, start, end) for name, df in feeds.items()}

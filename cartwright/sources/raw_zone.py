@@ -1,7 +1,7 @@
 """The raw zone: every feed landed as a Parquet table, exactly as delivered.
 
 ``load_raw_zone`` checks that all nine feeds are present before writing
-anything, reads each with its declared schema and replaces its raw table.
+anything, reads each with its declared schema and replaces all raw tables at once.
 ``load_with_quarantine`` splits the six order and merchant feeds into rows
 that pass validation and rows quarantined with the rule they broke.
 """
@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.sources.feeds import feed_path, require_columns
+from cartwright.sources.feeds import feed_path, read_feeds, require_columns
 from cartwright.sources.schemas import CORE_FEEDS, FEED_KEYS, FEED_SCHEMAS, FEEDS
+from cartwright.sources.warehouse import Warehouse
 
 
 class MissingFeedsError(FileNotFoundError):
@@ -42,35 +43,43 @@ def default_reader(spark: SparkSession, feed: str) -> Callable[[str], DataFrame]
 
 
 def load_raw_zone(
-    spark: SparkSession,
+    warehouse: Warehouse,
     source_dir: str,
-    dest_dir: str,
     feeds: tuple[str, ...] = FEEDS,
     reader: Callable[[SparkSession, str], Callable[[str], DataFrame]] = default_reader,
 ) -> DataFrame:
     """Replace each raw table with all rows of its feed; one row per feed with its count.
 
     All feeds are checked first, and a missing feed fails the job naming every
-    missing one, so no raw table changes. A value that cannot be read as its
-    declared type fails the job. Row counts come from the stored tables.
+    missing one. A value that cannot be read as its declared type fails it
+    too. The tables are called ``raw_<feed>`` and become current together after
+    the last one is written, so a failed job changes none of them. They are
+    stored by landing month; ``raw_feeds`` reads them. Row counts come from the
+    stored tables.
     """
+    spark = warehouse.spark
     missing = [f for f in feeds if not _readable(spark, feed_path(source_dir, f), reader(spark, f))]
     if missing:
         raise MissingFeedsError(missing)
     if reader is default_reader:
         for feed in feeds:
             require_columns(spark, source_dir, feed)
-    counts = []
-    for feed in feeds:
-        df = reader(spark, feed)(feed_path(source_dir, feed))
-        target = feed_path(dest_dir, feed)
-        df.write.mode("overwrite").parquet(target)
-        counts.append(
-            spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(feed).alias("feed"), "row_count"
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
+    read = {f"raw_{feed}": reader(spark, feed)(feed_path(source_dir, feed)) for feed in feeds}
+    written = {name: warehouse.write_by_landing_time(name, df) for name, df in read.items()}
+    warehouse.commit(written, of=dict.fromkeys(written, 1))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(feed).alias("feed"), "row_count")
+        for feed, df in raw_feeds(warehouse, feeds).items()
+    ])
+
+
+def raw_feeds(warehouse: Warehouse, feeds: tuple[str, ...] = FEEDS) -> dict[str, DataFrame]:
+    """The stored raw tables, for any job that takes feeds.
+
+    They also have the column ``landed_month``, by which filters on the landing
+    time skip the files of other months.
+    """
+    return {feed: warehouse.read(f"raw_{feed}") for feed in feeds}
 
 
 def _rule(name: str, cond: Column) -> Column:
@@ -130,32 +139,23 @@ def load_with_quarantine(
     """Write good rows to ``<dest>/raw/<feed>`` and bad rows, with their rule, to
     ``<dest>/quarantine/<feed>``; one row per feed with the three counts.
 
-    Each feed is read once: the tagged rows are written partitioned by
-    validity into a staging table, whose two halves become the raw and
-    quarantine tables. Repeats and orphans are not bad rows.
+    A feed that lacks a declared column fails the job before anything is
+    written. Every row is written once. Repeats and orphans are not bad rows.
     """
+    read = read_feeds(spark, source_dir, feeds)
     summaries = []
-    for feed in feeds:
-        tagged = with_broken_rule(
-            spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(source_dir, feed)), feed
-        )
-        staged_path = f"{dest_dir.rstrip('/')}/_staged/{feed}"
-        tagged.withColumn(
-            "outcome", F.when(F.col("broken_rule").isNull(), "loaded").otherwise("quarantined")
-        ).write.mode("overwrite").partitionBy("outcome").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        loaded = F.col("outcome") == "loaded"
-        staged.where(loaded).select(*FEED_SCHEMAS[feed].names).write.mode("overwrite").parquet(
-            f"{dest_dir.rstrip('/')}/raw/{feed}.parquet"
-        )
-        staged.where(~loaded).select(*FEED_SCHEMAS[feed].names, "broken_rule").write.mode(
-            "overwrite"
-        ).parquet(f"{dest_dir.rstrip('/')}/quarantine/{feed}.parquet")
+    for feed, df in read.items():
+        tagged, loaded = with_broken_rule(df, feed), F.col("broken_rule").isNull()
+        halves = {"raw": tagged.where(loaded).drop("broken_rule"), "quarantine": tagged.where(~loaded)}
+        for half, rows in halves.items():
+            rows.write.mode("overwrite").parquet(feed_path(f"{dest_dir.rstrip('/')}/{half}", feed))
+        stored = [spark.read.parquet(feed_path(f"{dest_dir.rstrip('/')}/{half}", feed)).select(F.lit(half).alias("half")) for half in halves]
         summaries.append(
-            staged.agg(
+            stored[0].union(stored[1]).agg(
+                F.lit(feed).alias("feed"),
                 F.count(F.lit(1)).alias("rows_in"),
-                F.count(F.when(loaded, True)).alias("rows_loaded"),
-                F.count(F.when(~loaded, True)).alias("rows_quarantined"),
-            ).select(F.lit(feed).alias("feed"), "rows_in", "rows_loaded", "rows_quarantined")
+                F.count_if(F.col("half") == "raw").alias("rows_loaded"),
+                F.count_if(F.col("half") == "quarantine").alias("rows_quarantined"),
+            )
         )
     return reduce(DataFrame.unionByName, summaries)

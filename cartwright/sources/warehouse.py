@@ -135,19 +135,36 @@ class Warehouse:
         self.spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         self._entries = None
 
+    def write_by_landing_time(self, name: str, rows: DataFrame) -> Parts:
+        """Like ``write`` for raw rows: one subfolder for each month of ``loaded_at``, in the column ``landed_month``.
+
+        Filters on that column skip whole months, and rows are sorted by
+        landing time, so filters on ``loaded_at`` skip most of a month's row
+        groups. They are dealt in ranges of that time, so a busy month is
+        written by many tasks.
+        """
+        folder = self._new_folder(name)
+        dated = rows.withColumn("landed_month", F.trunc("loaded_at", "month"))
+        ordered = dated.repartitionByRange("loaded_at").sortWithinPartitions("landed_month", "loaded_at")
+        ordered.write.partitionBy("landed_month").parquet(f"{self.root}/{folder}")
+        if read_table(self.spark, f"{self.root}/{folder}") is not None:
+            return {0: [folder]}
+        return self.write(name, dated)
+
     def replace(self, tables: dict[str, DataFrame], state: dict[str, str] | None = None) -> dict[str, DataFrame]:
         """Store whole tables under their names, all or none, and read them back."""
         written = {name: self.write(name, rows) for name, rows in tables.items()}
         self.commit(written, of=dict.fromkeys(written, 1), state=state)
-        self.publish()
+        self.publish(names=written)
         return {name: self.read_folders(parts[0]) for name, parts in written.items()}
 
-    def publish(self, database: str = "cartwright") -> list[str]:
-        """Point the view ``database.<table>`` at the current folders of every table."""
+    def publish(self, database: str = "cartwright", names: Iterable[str] | None = None) -> list[str]:
+        """Point the view ``database.<table>`` at the current folders of every table, or of those named."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_views'")
         tables: dict[str, list[str]] = {}
         for row in self._log():
-            tables.setdefault(row.table_name, []).extend(row.folders)
+            if names is None or row.table_name in names:
+                tables.setdefault(row.table_name, []).extend(row.folders)
         for name, folders in tables.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{self.root}/{{{','.join(sorted(folders))}}}`")
         return sorted(tables)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from cartwright.operators.facts import FACT_COLUMNS, build_order_fact_booked
 from cartwright.plans import incremental, pipeline
 from cartwright.sources.feeds import landed_before, read_feeds
 from cartwright.sources.tables import current_months
+from cartwright.sources.warehouse import Warehouse
 
 T0 = "2026-01-01 00:00:00"
 RUN = "2026-09-01 00:00:00"
@@ -73,11 +72,14 @@ def test_full_refresh_publishes_every_layer(spark, data_dir, tmp_path):
         spark, str(data_dir / "sf0.001"),
         ("merchants", "products", "shop_orders", "order_lines", "shipments", "shipment_lines"),
     )
-    counts = {r["table_name"]: r["row_count"] for r in pipeline.full_refresh(spark, feeds, str(tmp_path / "dw"), RUN).collect()}
+    warehouse = Warehouse(spark, str(tmp_path / "dw"))
+    warehouse.replace({"lkp_merchants": spark.range(3), "order_fact": spark.range(3)})
+    counts = {r["table_name"]: r["row_count"] for r in pipeline.full_refresh(warehouse, feeds, RUN).collect()}
     assert set(counts) == {
         "stg_orders", "stg_order_lines", "stg_shipments", "stg_shipment_lines", "stg_merchants",
         "stg_products", "lkp_merchants", "lkp_products", "order_fact", "order_line_fact", "daily_revenue",
     }
     assert counts["stg_orders"] == feeds["shop_orders"].count()
-    assert sorted(os.listdir(tmp_path / "dw")) == ["lkp_merchants", "lkp_products", "order_fact", "order_line_fact"]
+    for name in ("lkp_merchants", "lkp_products", "order_fact", "order_line_fact"):
+        assert spark.newSession().table(f"cartwright.{name}").count() == counts[name]
     assert spark.table("daily_revenue").count() == counts["daily_revenue"]

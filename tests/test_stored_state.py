@@ -13,6 +13,7 @@ from cartwright.sources.feeds import MissingColumnsError, read_feed
 from cartwright.sources.raw_zone import load_raw_zone
 from cartwright.sources.schemas import FEED_SCHEMAS, FEEDS
 from cartwright.sources.tables import read_table
+from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming import feeds as streams
 
 RUN = "2025-09-01 00:00:00"
@@ -75,7 +76,7 @@ def test_a_missing_column_fails_before_any_raw_table_changes(spark, tmp_path):
         table = spark.createDataFrame([], FEED_SCHEMAS[feed])
         (table.withColumnRenamed("amount_in_cents", "amount") if feed == "refunds_pos" else table).write.parquet(f"{source}/{feed}.parquet")
     with pytest.raises(MissingColumnsError, match="refunds_pos lacks amount_in_cents"):
-        load_raw_zone(spark, source, raw)
+        load_raw_zone(Warehouse(spark, raw), source)
     assert not (tmp_path / "raw").exists()
     with pytest.raises(MissingColumnsError):
         read_feed(spark, source, "refunds_pos")
