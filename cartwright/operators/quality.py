@@ -376,3 +376,19 @@ def require_passing(results: DataFrame) -> None:
     failed = results.where(F.col("status") == "error").orderBy("check_name").collect()
     if failed:
         raise FailedChecksError({r["check_name"]: r["failures"] for r in failed})
+
+
+def stored_table_audit(name: str, key: str, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Rows in which a stored table differs from a fresh build, and in which columns.
+
+    Both sides are joined once on the key. Audit stamps don't count as
+    differences, and NULL equals NULL.
+    """
+    columns = [c for c in rebuilt.columns if not c.endswith("_dwh")]
+    sides = [df.select(F.col(key).alias("row_key"), F.struct(*columns).alias(side)) for df, side in ((stored, "stored"), (rebuilt, "rebuilt"))]
+    changed = F.concat_ws(",", *[F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"rebuilt.{c}")), c) for c in columns])
+    difference = F.when(F.col("stored").isNull(), "missing").when(F.col("rebuilt").isNull(), "extra").when(changed != "", "changed")
+    compared = sides[0].join(sides[1], "row_key", "full").select(
+        F.lit(name).alias("table_name"), "row_key", difference.alias("difference"), F.when(difference == "changed", changed).alias("changed_columns")
+    )
+    return compared.where(F.col("difference").isNotNull())

@@ -7,7 +7,7 @@ merchant or best-selling product only ever sends one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.expressions import cents_to_dollars, is_real_order, month_start
@@ -247,3 +247,92 @@ def revenue_by_tier_at_order_time(fact_booked: DataFrame, at_order_time: DataFra
             F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         )
     )
+
+
+def customer_cohorts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each month of first purchase: customers who ordered in each month, their orders and what they spent.
+
+    Inputs are current rows; only real orders count. Orders are first summed
+    per customer and month, so each customer is counted once for each month,
+    and a customer with many orders reaches the next step as a few rows.
+    """
+    cents = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_price_in_cents")).alias("cents"))
+    monthly = (
+        orders.where(is_real_order("is_test"))
+        .join(cents, "order_id", "left")
+        .groupBy("customer_id", month_start("ordered_at").alias("order_month"))
+        .agg(F.count("*").alias("orders"), F.sum("cents").alias("cents"))
+    )
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    cohorts = monthly.withColumn("cohort_month", first).groupBy("cohort_month", "order_month").agg(
+        F.count("*").alias("customers"), F.sum("orders").alias("orders"), F.sum("cents").alias("cents")
+    )
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    revenue = cents_to_dollars(F.coalesce("cents", F.lit(0)), 28).alias("revenue")
+    return cohorts.select("cohort_month", "order_month", "customers", "orders", revenue, (F.col("customers") / size).alias("retention"))
+
+
+def unshipped_balance(
+    orders: DataFrame, lines: DataFrame, shipments: DataFrame, shipment_lines: DataFrame, first_day: str, last_day: str
+) -> DataFrame:
+    """Lines, units and worth of goods sold but not yet shipped, at the end of every day of a range.
+
+    Inputs are current rows. Lines of real orders count unless they are
+    cancelled. A parcel without a ship time left when it landed. Each line's
+    open units are followed over its own few parcels, never below 0; only
+    their changes are summed per day, and the balance runs over the calendar,
+    days without movement included.
+    """
+    days = orders.where(is_real_order("is_test")).select("order_id", F.to_date("ordered_at").alias("sold"))
+    sold = lines.where(~F.col("line_status").eqNullSafe("cancelled")).join(days, "order_id").select(
+        "line_item_id", "quantity", "unit_price_in_cents", "sold"
+    )
+    parcels = shipments.select("shipment_id", F.to_date(F.coalesce("shipped_at", "loaded_at")).alias("left"))
+    shipped = shipment_lines.join(parcels, "shipment_id").groupBy("line_item_id", "left").agg(F.sum("quantity_shipped").alias("units"))
+    # A line opens on the day it was sold; what left before that is taken off on the same day.
+    opened = sold.withColumns({"day": F.col("sold"), "units": F.lit(0).cast("long")})
+    moved = sold.join(shipped, "line_item_id").withColumn("day", F.greatest("sold", "left")).drop("left")
+    keys = ["line_item_id", "quantity", "unit_price_in_cents", "day"]
+    steps = opened.select(*keys, "units").union(moved.select(*keys, "units")).groupBy(*keys).agg(F.sum("units").alias("units"))
+    so_far = Window.partitionBy("line_item_id").orderBy("day")
+    left_open = steps.withColumn("open", F.greatest(F.lit(0), F.col("quantity") - F.sum("units").over(so_far)))
+    before = F.coalesce(F.lag("open").over(so_far), F.lit(0))
+    change = F.col("open") - F.col("before")
+    changes = left_open.withColumn("before", before).where(F.col("open") != F.col("before")).groupBy(
+        F.greatest("day", F.lit(first_day).cast("date")).alias("day")
+    ).agg(
+        F.sum((F.col("open") > 0).cast("long") - (F.col("before") > 0).cast("long")).alias("lines"),
+        F.sum(change).alias("units"),
+        F.sum(change * F.col("unit_price_in_cents")).alias("cents"),
+    )
+    calendar = orders.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("day")
+    )
+    balance = {c: F.sum(F.coalesce(c, F.lit(0))).over(Window.orderBy("day")) for c in ("lines", "units", "cents")}
+    return calendar.join(changes, "day", "left").select(
+        "day", balance["lines"].alias("open_lines"), balance["units"].alias("open_units"), cents_to_dollars(balance["cents"], 28).alias("open_value")
+    )
+
+
+def revenue_to_payments(fact: DataFrame, fact_booked: DataFrame, reconciliation: DataFrame) -> DataFrame:
+    """How the revenue that ``order_fact`` reports leads to what customers paid, month by month.
+
+    ``reconciliation`` is ``order_reconciliation`` over both facts. Every real
+    order gives one row for the month it was placed in and one for the month
+    it was paid in; all columns are sums over those rows.
+    """
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)")
+    orders = (
+        fact_booked.where(is_real_order("is_test"))
+        .select("order_id", month_start("ordered_at").alias("placed"), month_start("paid_at").alias("paid"), zero("revenue").alias("booked"))
+        .join(fact.select("order_id", zero("revenue").alias("reported")), "order_id")
+        .join(reconciliation.select("order_id", "later_shipments", "never_shipped"), "order_id", "left")
+    )
+    booked, none = F.col("booked"), F.lit(0).cast("decimal(28,2)")
+    moved = F.col("paid").isNotNull() & ~F.col("paid").eqNullSafe(F.col("placed"))
+    columns = ["month", "reported_revenue", "later_shipments", "never_shipped", "booked_revenue", "unpaid", "timing", "paid_revenue"]
+    placed = [F.col("placed"), F.col("reported"), zero("later_shipments"), zero("never_shipped"), booked, F.when(F.col("paid").isNull(), booked).otherwise(none), F.when(moved, -booked).otherwise(none), none]
+    paid = [F.col("paid"), none, none, none, none, none, F.when(moved, booked).otherwise(none), booked]
+    row = lambda values: F.struct(*[v.alias(c) for c, v in zip(columns, values)])
+    rows = orders.select(F.explode(F.array(row(placed), row(paid))).alias("row")).select("row.*").where("month IS NOT NULL")
+    return rows.groupBy("month").agg(*[F.sum(c).cast("decimal(28,2)").alias(c) for c in columns[1:]])

@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.operators import approx, facts, lookups, quality, refunds, reporting, staging
-from cartwright.operators.current import current_orders, latest_rows
-from cartwright.sources.feeds import read_feed, read_feeds
+from cartwright.operators import approx, closes, facts, lookups, quality, refunds, reporting, staging
+from cartwright.operators.current import current_feed, current_orders, latest_rows
+from cartwright.sources.feeds import landed_before, read_feed, read_feeds
 from cartwright.sources.schemas import CORE_FEEDS, FEEDS
 from cartwright.sources.tables import new_run_folder, publish_table, publish_view
 from cartwright.sources.warehouse import Warehouse
@@ -369,3 +369,54 @@ def revenue_by_tier_at_order_time_job(spark: SparkSession, source_dir: str) -> D
         latest_rows(feeds["shop_orders"], "order_id"), lookups.merchant_history(feeds["merchants"])
     )
     return reporting.revenue_by_tier_at_order_time(fact, at_time)
+
+
+# --- closes, customers and payments ---------------------------------------------
+
+
+def _current(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    return [current_feed(df, name) for name, df in read_feeds(spark, source_dir, names).items()]
+
+
+def revenue_restatements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return closes.revenue_restatements(*read_feeds(spark, source_dir, ["shop_orders", "order_lines"]).values())
+
+
+def merchant_statements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue every statement that is due, into a table of this run; ``issue_statements`` continues a table."""
+    from cartwright.plans.statements import issue_statements
+
+    return issue_statements(Warehouse(spark, new_run_folder(spark, "statements")), read_feeds(spark, source_dir, ["shop_orders", "order_lines", *REFUND_FEEDS]))
+
+
+def unshipped_balance_job(
+    spark: SparkSession, source_dir: str, first_day: str = "2025-01-01", last_day: str = "2026-08-31"
+) -> DataFrame:
+    feeds = _current(spark, source_dir, "shop_orders", "order_lines", "shipments", "shipment_lines")
+    return reporting.unshipped_balance(*feeds, first_day, last_day)
+
+
+def customer_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.customer_cohorts(*_current(spark, source_dir, "shop_orders", "order_lines"))
+
+
+def order_line_fact_with_refunds_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    line_fact = facts.build_order_line_fact(read_feeds(spark, source_dir, ["order_lines"]), run_ts)
+    extended = refunds.order_line_fact_with_refunds(line_fact, refund_fact_job(spark, source_dir))
+    return Warehouse(spark).replace({"order_line_fact_with_refunds": extended})["order_line_fact_with_refunds"]
+
+
+def refund_fact_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refunds.refund_fact_daily(*_current(spark, source_dir, "shop_orders", "order_lines"), refund_fact_job(spark, source_dir))
+
+
+def refund_reserve_job(spark: SparkSession, source_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    known = landed_before(read_feeds(spark, source_dir, ["shop_orders", *REFUND_FEEDS]), as_of)
+    events = refunds.refund_events(*[known[f] for f in REFUND_FEEDS])
+    return refunds.refund_reserve(current_orders(known["shop_orders"]), events, as_of)
+
+
+def revenue_to_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, source_dir, ORDER_FEEDS)
+    fact, booked = facts.build_order_fact(feeds, DEFAULT_RUN_TS), facts.build_order_fact_booked(feeds, DEFAULT_RUN_TS)
+    return reporting.revenue_to_payments(fact, booked, order_reconciliation_job(spark, source_dir))
