@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from cartwright.sources.schemas import FEED_SCHEMAS
+from cartwright.sources.warehouse import Warehouse
 from cartwright.streaming import feeds as streams
+from cartwright.streaming import overdue
 
 
 def _land(spark, folder, feed, rows, part):
@@ -55,3 +59,26 @@ def test_refund_events_match_reports_landing_apart(spark, tmp_path):
     events = {r["order_id"]: (r["amount_cents"], r["sources"]) for r in
               streams.refund_events_stream(spark, landing, sink, ckpt, 1).collect()}
     assert events["O1"] == (500, "payments,storefront")
+
+
+def test_overdue_orders_are_reported_when_due_and_withdrawn(spark, tmp_path, monkeypatch):
+    landing, args = str(tmp_path / "landing"), (str(tmp_path / "root"), str(tmp_path / "ckpt"), "10 days", 1)
+    order = lambda i, paid, day, status="pending", test=None: (i, "M1", "C1", status, test, datetime(2025, 1, 1), paid and datetime(2025, 1, paid), datetime(2025, 1, day))
+    run = lambda: {r.order_id: r.first_parcel_at and r.first_parcel_at.day for r in overdue.overdue_orders_stream(spark, landing, *args).collect()}
+    # O1 and O2 are due on the 12th, O3 is a test, O4 unpaid, O5 cancelled, O6 due on the 30th.
+    _land(spark, landing, "shop_orders", [order("O1", 2, 3), order("O2", 2, 3), order("O3", 2, 3, test="True"), order("O4", None, 3), order("O5", 2, 3, "cancelled"), order("O6", 20, 3)], 0)
+    _land(spark, landing, "shipments", [("S0", "O7", datetime(2025, 1, 2), datetime(2025, 1, 3))], 0)
+    assert run() == {}
+    # Rows of other orders move the time on; nothing of O1 and O2 lands.
+    _land(spark, landing, "shop_orders", [order("O8", 13, 13)], 1)
+
+    commit = Warehouse.commit
+    monkeypatch.setattr(Warehouse, "commit", lambda *args, **kwargs: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        run()
+    monkeypatch.setattr(Warehouse, "commit", commit)
+    assert run() == {"O1": None, "O2": None}
+    # O1 had left in time, O2 left late (without a ship time), O7 was paid long before its parcel was known.
+    _land(spark, landing, "shipments", [("S1", "O1", datetime(2025, 1, 9), datetime(2025, 1, 14)), ("S2", "O2", None, datetime(2025, 1, 14))], 1)
+    _land(spark, landing, "shop_orders", [order("O7", 1, 14, "shipped")], 2)
+    assert run() == {"O2": 14} == run()
