@@ -298,8 +298,19 @@ def repeated_row_report(feeds: dict[str, DataFrame]) -> DataFrame:
     return _union_all(repetition_profile(df, FEED_KEYS[name], name) for name, df in feeds.items())
 
 
-def _count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+def key_tests(model: str, df: DataFrame, key: str, *not_null: str) -> DataFrame:
+    """Failures of the unique and not-null tests of a key, and of not-null tests of other columns.
+
+    One row per test, all from a single pass: rows are counted per key before
+    the shuffle, and both tests of the key read those counts.
+    """
+    nulls = {c: F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null}
+    counted = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *nulls.values())
+    known = F.col("_key").isNotNull()
+    results = {f"unique_{model}_{key}": F.count_if(known & (F.col("_n") > 1)), f"not_null_{model}_{key}": F.sum(F.when(~known, F.col("_n")))}
+    results |= {f"not_null_{model}_{c}": F.sum(f"_null_{c}") for c in not_null}
+    rows = [F.struct(F.lit(name).alias("check_name"), F.lit("error").alias("severity"), F.coalesce(n, F.lit(0)).alias("failures")) for name, n in results.items()]
+    return counted.agg(F.array(*rows).alias("tests")).select(F.explode("tests").alias("test")).select("test.*")
 
 
 def data_tests(
@@ -313,27 +324,20 @@ def data_tests(
 ) -> DataFrame:
     """The twelve data tests, each graded pass, warn or error.
 
-    ``lines`` and ``orders`` are current rows, used by the reconciliation.
+    ``lines`` and ``orders`` are current rows, used by the reconciliation. The
+    fact is read twice, so pass a stored one.
     """
-    checks: list[tuple[str, str, DataFrame]] = []
-    for model, df, column in [
-        ("stg_orders", stg_orders, "order_id"),
-        ("stg_order_lines", stg_order_lines, "line_item_id"),
-        ("stg_merchants", stg_merchants, "merchant_id"),
-        ("order_fact", fact, "order_id"),
-        ("order_line_fact", line_fact, "line_item_id"),
-    ]:
-        checks.append((f"unique_{model}_{column}", "error", check_unique(df, column)))
-        checks.append((f"not_null_{model}_{column}", "error", check_not_null(df, column)))
-    checks.append(("not_null_stg_order_lines_order_id", "error", check_not_null(stg_order_lines, "order_id")))
-    checks.append(("revenue_reconciliation", "warn", revenue_reconciliation(fact, lines, orders)))
-    graded = [
-        _count_rows(result).select(
-            F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "failures"
-        )
-        for name, severity, result in checks
-    ]
-    return _union_all(graded).select(
+    gap = revenue_reconciliation(fact, lines, orders).agg(
+        F.lit("revenue_reconciliation").alias("check_name"), F.lit("warn").alias("severity"), F.count(F.lit(1)).alias("failures")
+    )
+    return _union_all([
+        key_tests("stg_orders", stg_orders, "order_id"),
+        key_tests("stg_order_lines", stg_order_lines, "line_item_id", "order_id"),
+        key_tests("stg_merchants", stg_merchants, "merchant_id"),
+        key_tests("order_fact", fact, "order_id"),
+        key_tests("order_line_fact", line_fact, "line_item_id"),
+        gap,
+    ]).select(
         "check_name",
         "severity",
         "failures",

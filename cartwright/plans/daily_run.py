@@ -23,7 +23,7 @@ from cartwright.functions.expressions import is_real_order
 from cartwright.operators.current import latest_rows
 from cartwright.operators.facts import build_order_fact, build_order_fact_booked, build_order_line_fact, order_line_fact
 from cartwright.operators.lookups import lkp_merchants, lkp_products
-from cartwright.operators.quality import FailedChecksError, revenue_reconciliation
+from cartwright.operators.quality import key_tests, require_passing, revenue_reconciliation
 from cartwright.plans.incremental import (
     LANDING_FEEDS,
     landed_since,
@@ -85,24 +85,9 @@ def shifted_totals(report: DataFrame | None, old: DataFrame | None, new: DataFra
 
 
 def check_keys(facts: dict[str, DataFrame]) -> None:
-    """Stop the run if a fact has a NULL or repeated key; the error names each failed test.
-
-    One pass over the key column answers both questions, and only two numbers
-    for each fact reach the Spark driver.
-    """
-    profiles = []
-    for name, fact in facts.items():
-        key = F.col(KEYS[name])
-        counted = fact.groupBy(key.alias("key")).agg(F.count("*").alias("n"))
-        profiles.append(counted.agg(
-            F.lit(name).alias("name"),
-            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
-            F.count_if(F.col("key").isNotNull() & (F.col("n") > 1)).alias("unique"),
-        ))
-    rows = reduce(DataFrame.unionByName, profiles).collect()
-    failed = {f"{test}_{r['name']}_{KEYS[r['name']]}": r[test] for r in rows for test in ("unique", "not_null") if r[test]}
-    if failed:
-        raise FailedChecksError(failed)
+    """Stop the run if a fact has a NULL or repeated key; the error names each failed test."""
+    tests = reduce(DataFrame.unionByName, [key_tests(name, fact, KEYS[name]) for name, fact in facts.items()])
+    require_passing(tests.withColumn("status", F.when(F.col("failures") > 0, F.col("severity")).otherwise("pass")))
 
 
 def compare_tables(name: str, old: DataFrame | None, new: DataFrame | None, table: DataFrame) -> DataFrame:

@@ -275,20 +275,17 @@ def repeated_row_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_tests_job(spark: SparkSession, source_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Test the staging views and the order fact as it is stored by this run."""
     feeds = read_feeds(spark, source_dir, CORE_FEEDS)
-    c = facts.current_inputs(feeds)
-    fact = facts.order_fact(
-        c["orders"], c["lines"], c["shipments"], c["shipment_lines"], c["merchants"], run_ts
-    )
-    line_fact = facts.order_line_fact(c["lines"], run_ts)
+    lines, orders = latest_rows(feeds["order_lines"], "line_item_id"), latest_rows(feeds["shop_orders"], "order_id")
     return quality.data_tests(
         staging.stg_orders(feeds["shop_orders"]),
         staging.stg_order_lines(feeds["order_lines"]),
         staging.stg_merchants(feeds["merchants"]),
-        fact,
-        line_fact,
-        c["lines"],
-        c["orders"],
+        order_fact_job(spark, source_dir, run_ts),
+        facts.order_line_fact(lines, run_ts),
+        lines,
+        orders,
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.expressions import cents_to_dollars, month_start, parse_test_flag
-from cartwright.operators import facts, lookups, reporting, staging
+from cartwright.operators import facts, lookups, staging
 from cartwright.operators.current import latest_rows
-from cartwright.plans.daily_run import update_tables
+from cartwright.plans.daily_run import KEYS, update_tables
 from cartwright.plans.incremental import (
     landed_since,
     rebuild_orders,
@@ -55,23 +55,19 @@ def full_refresh(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str)
     return reduce(DataFrame.unionByName, [_count(df, name) for name, df in published.items()])
 
 
-def adhoc_sql(spark: SparkSession, feeds: dict[str, DataFrame], query: str, run_ts: str) -> DataFrame:
+def adhoc_sql(warehouse: Warehouse, feeds: dict[str, DataFrame], query: str) -> DataFrame:
     """Run a user's query over the published layers.
 
-    Staging views, the two dimensions, both order facts, the line fact and
-    the two daily reports are registered as temporary views first; the query
-    is Spark SQL and is planned like any other DataFrame.
+    The stored tables are read as the last run left them, whatever the
+    question, and the staging views over the feeds are planned only where the
+    query names them. All are temporary views of the session; the query is
+    Spark SQL.
     """
     for model, (feed, fn) in staging.STAGING_MODELS.items():
         publish_view(fn(feeds[feed]), model)
-    publish_view(lookups.lkp_merchants(feeds["merchants"]), "lkp_merchants")
-    publish_view(lookups.lkp_products(feeds["products"]), "lkp_products")
-    fact = publish_view(facts.build_order_fact(feeds, run_ts), "order_fact")
-    booked = publish_view(facts.build_order_fact_booked(feeds, run_ts), "order_fact_booked")
-    publish_view(facts.build_order_line_fact(feeds, run_ts), "order_line_fact")
-    publish_view(reporting.daily_revenue(fact), "daily_revenue")
-    publish_view(reporting.daily_revenue(booked), "daily_revenue_booked")
-    return spark.sql(query)
+    for name in KEYS:
+        publish_view(warehouse.read(name).drop("priced_orders"), name)
+    return warehouse.spark.sql(query)
 
 
 # --- month partitions ------------------------------------------------------------

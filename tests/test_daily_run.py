@@ -11,7 +11,7 @@ from fixtures import edge_feeds, ts
 from cartwright.operators.facts import build_order_fact, build_order_fact_booked, build_order_line_fact
 from cartwright.operators.quality import FailedChecksError
 from cartwright.operators.reporting import daily_revenue
-from cartwright.plans import daily_run, incremental
+from cartwright.plans import daily_run, incremental, pipeline
 from cartwright.sources.feeds import landed_before, read_feeds
 from cartwright.sources.schemas import CORE_FEEDS, FEED_SCHEMAS
 from cartwright.sources.warehouse import Warehouse
@@ -100,6 +100,18 @@ def test_a_failed_key_test_or_a_stop_changes_no_table(spark, tmp_path, monkeypat
     assert kept == {part for part, ids in stored.items() if not ids & {"O1", "O2", "O4", "O6", "O8"}} != set()
 
 
+def test_a_users_query_reads_stored_tables_and_staging_views(spark, tmp_path):
+    feeds, warehouse = edge_feeds(spark), Warehouse(spark, str(tmp_path / "tables"))
+    daily_run.update_tables(warehouse, feeds, RUN, parts=2)
+    query = """
+        SELECT m.tier, count(DISTINCT f.order_id) AS orders, sum(l.line_revenue) AS revenue, max(r.orders) AS most, count(s.order_id) AS sent
+        FROM order_fact_booked f JOIN lkp_merchants m USING (merchant_id) JOIN order_line_fact l USING (order_id)
+        JOIN daily_revenue_booked r ON r.order_date = date(f.ordered_at) LEFT JOIN stg_orders s ON s.order_id = f.order_id AND s.order_status = 'pending'
+        WHERE f.is_test IS NOT TRUE GROUP BY m.tier ORDER BY m.tier"""
+    rows = [(r.tier, r.orders, float(r.revenue), r.most, r.sent) for r in pipeline.adhoc_sql(warehouse, feeds, query).collect()]
+    assert rows == [("ENT", 3, 32.99, 2, 1), ("STD", 3, 91.5, 2, 1)]
+
+
 def test_report_follows_moved_resent_and_flagged_orders(spark, tmp_path):
     feeds = edge_feeds(spark)
     orders = [
