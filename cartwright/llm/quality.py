@@ -2,33 +2,39 @@
 
 The model reads bytes. Spark counts every run of four bytes of all documents,
 by language, and derives from them an interpolated Kneser-Ney model with three
-discounts. The model grows with the corpus, so no task holds it whole: it is
-stored as a sorted table of runs, and texts travel in blocks that each receive
-the entries of their own runs, as sorted arrays. Texts whose perplexity is far
+discounts. The model grows with the corpus, so it isn't sent anywhere: it is
+stored as sorted arrays in the shared folder, and each task that reads texts
+looks up the ranges that their runs fall into. Texts never move. Those whose perplexity is far
 above their language's usual range (noise), or far below it (text that repeats
 itself), are rejected.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.llm.arrays import IS_SPACE, Ranges, by_bytes, map_texts, utf8, word_spans
+from cartwright.llm.arrays import IS_SPACE, Ranges, map_texts, utf8, word_spans
 from cartwright.sources.tables import new_run_folder
 
 ORDER = 4
 #: Width of the accepted band on each side of the middle half, in widths of that half.
 BAND = 1.5
 MIN_WORDS = 50
-#: Text bytes in one block; a longer text is a block of its own.
-_BLOCK_BYTES = 8 << 20
+#: Runs are counted for so many text bytes at once.
+_COUNTED_BYTES = 8 << 20
+#: Bytes of one stored array, and how many of them a task keeps.
+_RANGE_BYTES, _KEPT_RANGES = 4 << 20, 16
+#: Up to so many languages, a row of some 100 bytes each, are sent to every executor.
+BROADCAST_LANGUAGES = 100_000
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -43,46 +49,37 @@ def _codes(data: np.ndarray) -> np.ndarray:
 
 
 def _keys(part: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
-    """For each byte of a batch, its language's number and its run in one number; and the languages."""
+    """For each byte of a batch, its language's number and its run in one number; and the languages.
+
+    Every text begins as if after spaces, whatever stands before it in the batch.
+    """
     data, offsets = utf8(part["text"])
+    codes = _codes(data)
+    for k in range(1, ORDER):
+        start = offsets[:-1][np.diff(offsets) >= k] + k - 1
+        own = np.uint32((1 << 8 * k) - 1)
+        codes[start] = codes[start] & own | np.uint32(0x20202020) & ~own
     lang = part["lang"].dictionary_encode()
     numbers = np.repeat(lang.indices.to_numpy().astype(np.uint64), np.diff(offsets))
-    return numbers << np.uint64(32) | _codes(data), lang.dictionary
+    return numbers << np.uint64(32) | codes, lang.dictionary
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """Gather the rows of ``docs`` in compressed Arrow blocks: ``block``, a random number, and ``body``.
-
-    Store the result before reading it twice, since a second run draws other numbers.
-    """
-
-    def pack(part: pa.RecordBatch) -> pa.RecordBatch:
-        body = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
-        with pa.ipc.new_stream(body, part.schema, options=options) as stream:
-            stream.write_batch(part)
-        return pa.record_batch([pa.array([uuid.uuid4().int >> 65]), pa.array([body.getvalue().to_pybytes()])], ["block", "body"])
+def count_runs(texts: DataFrame) -> DataFrame:
+    """How often each run of bytes occurs in each language: ``lang``, ``run``, ``n``."""
 
-    return map_texts(docs, pack, "block long, body binary", limit=_BLOCK_BYTES)
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        keys, names = _keys(part)
+        keys, n = np.unique(keys, return_counts=True)
+        lang = names.take(pa.array(keys >> np.uint64(32)))
+        return pa.record_batch([lang, pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n)], ["lang", "run", "n"])
 
+    counted = map_texts(texts, count, "lang string, run long, n long", limit=_COUNTED_BYTES)
+    return counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
-def _unpack(body: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(body.as_buffer()).read_next_batch()
 
-
-def count_runs(blocks: DataFrame) -> DataFrame:
-    """How often each run of bytes occurs in each language of each block: ``block``, ``lang``, ``run``, ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, body in zip(batch["block"], batch["body"]):
-                keys, names = _keys(_unpack(body))
-                keys, n = np.unique(keys, return_counts=True)
-                lang = names.take(pa.array(keys >> np.uint64(32)))
-                run = pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64))
-                yield pa.record_batch([pa.repeat(block, len(keys)), lang, run, pa.array(n)], ["block", "lang", "run", "n"])
-
-    return blocks.mapInArrow(count, "block long, lang string, run long, n long")
+def for_each_language(rows: DataFrame, languages: int) -> DataFrame:
+    """A table with one row for each of so many languages, sent to every executor if they are few."""
+    return F.broadcast(rows) if languages <= BROADCAST_LANGUAGES else rows
 
 
 def smoothed(counts: DataFrame) -> DataFrame:
@@ -92,7 +89,7 @@ def smoothed(counts: DataFrame) -> DataFrame:
     before it. Each level takes a discount off its counts, larger for larger
     counts, and hands what it took to the level below.
     """
-    levels = [counts]
+    levels, languages = [counts], counts.select("lang").distinct().count()
     for size in range(ORDER - 1, 0, -1):
         levels.append(levels[-1].groupBy("lang", F.col("run").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("run")).agg(F.count("*").alias("n")))
     lower = None
@@ -105,7 +102,7 @@ def smoothed(counts: DataFrame) -> DataFrame:
         discounts = found.select("lang", *(d.alias(f"d{k}") for k, d in enumerate(off, 1)))
         context = Window.partitionBy("lang", "context")
         discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        own = level.join(F.broadcast(discounts), "lang").withColumn("context", F.shiftright("run", 8)).select(
+        own = level.join(for_each_language(discounts, languages), "lang").withColumn("context", F.shiftright("run", 8)).select(
             "lang", "run", ((F.col("n") - discount) / F.sum("n").over(context)).alias("own"), (F.sum(discount).over(context) / F.sum("n").over(context)).alias("rest")
         )
         if lower is None:
@@ -118,16 +115,67 @@ def smoothed(counts: DataFrame) -> DataFrame:
     return lower.select("lang", "run", "p")
 
 
-def mean_surprise(part: pa.RecordBatch, entries: pa.Table) -> np.ndarray:
-    """The log perplexity of each text of a batch, whose runs all have ``entries`` (``lang``, ``run``, ``p``); 0 for empty texts."""
+class _Range(NamedTuple):
+    path: str
+    group: int
+    first_lang: str
+    last_lang: str
+
+
+def _parquet(uri: str) -> pq.ParquetFile:
+    store, path = fs.FileSystem.from_uri(uri)
+    return pq.ParquetFile(path, filesystem=store)
+
+
+class StoredModel:
+    """Probabilities in Parquet files that are sorted by language and run; only the ranges asked for are read."""
+
+    def __init__(self, paths: tuple[str, ...]):
+        self._ranges = []
+        for path in paths:
+            with _parquet(path) as file:
+                footer = file.metadata
+            for group in range(footer.num_row_groups):
+                lang = footer.row_group(group).column(0).statistics
+                self._ranges.append(_Range(path, group, lang.min, lang.max))
+        self._read = lru_cache(_KEPT_RANGES)(self._entries)
+
+    @staticmethod
+    def _entries(path: str, group: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
+        with _parquet(path) as file:
+            entries = file.read_row_group(group)
+        entries = entries.filter(pc.equal(entries["lang"], lang))
+        return entries["run"].to_numpy().astype(np.uint32), np.log(entries["p"].to_numpy()).astype(np.float32)
+
+    def log_probabilities(self, lang: str, runs: np.ndarray) -> np.ndarray:
+        """The value of each run; all of them are in the model."""
+        values = np.zeros(len(runs), np.float32)
+        for part in self._ranges:
+            if part.first_lang <= lang <= part.last_lang:
+                known, value = self._read(part.path, part.group, lang)
+                place = np.searchsorted(known, runs)
+                place[place == len(known)] = 0
+                found = known[place] == runs if len(known) else np.zeros(len(runs), bool)
+                values[found] = value[place[found]]
+        return values
+
+
+@lru_cache(maxsize=1)
+def _model(paths: tuple[str, ...]) -> StoredModel:
+    """The model of this Python worker."""
+    return StoredModel(paths)
+
+
+def mean_surprise(part: pa.RecordBatch, model: StoredModel) -> np.ndarray:
+    """The log perplexity of each text of a batch; 0 for empty texts."""
     _, offsets = utf8(part["text"])
     keys, names = _keys(part)
-    entries = entries.filter(pc.is_in(entries["lang"], value_set=names))
-    lang = pc.index_in(entries["lang"], value_set=names).to_numpy().astype(np.uint64)
-    known = lang << np.uint64(32) | entries["run"].to_numpy().astype(np.uint64)
-    order = np.argsort(known)
-    value = np.log(entries["p"].to_numpy())[order][np.searchsorted(known[order], keys)]
-    sums = np.concatenate([[0.0], np.cumsum(value)])
+    number, runs = keys >> np.uint64(32), keys.astype(np.uint32)
+    values = np.zeros(len(keys), np.float32)
+    for k, lang in enumerate(names.to_pylist()):
+        own = number == k
+        values[own] = model.log_probabilities(lang, runs[own])
+    sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     return -(sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
 
 
@@ -187,33 +235,31 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     ignored, and an empty table gives an empty result.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "quality")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
-    text_blocks(texts).write.option("compression", "none").parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    count_runs(blocks).write.option("compression", "zstd").parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
-    model = smoothed(runs.groupBy("lang", "run").agg(F.sum("n").alias("n")))
-    model.sortWithinPartitions("lang", "run").write.parquet(f"{folder}/model")
-    entries = runs.drop("n").join(spark.read.parquet(f"{folder}/model"), ["lang", "run"]).select("block", "lang", "run", F.col("p").cast("float").alias("p"))
+    lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("lang")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang)
+    count_runs(texts).write.parquet(f"{folder}/runs")
+    model = smoothed(spark.read.parquet(f"{folder}/runs")).select("lang", "run", F.col("p").cast("float").alias("p"))
+    ordered = model.repartitionByRange("lang", "run").sortWithinPartitions("lang", "run")
+    ordered.write.option("parquet.block.size", _RANGE_BYTES).parquet(f"{folder}/model")
+    files = tuple(spark.read.parquet(f"{folder}/model").inputFiles())
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    def measure(part: pa.RecordBatch, entries: pa.Table) -> pa.RecordBatch:
+    def measure(part: pa.RecordBatch) -> pa.RecordBatch:
         counts = plain_counts(part)
-        columns = [part["doc_id"], part["lang"], *(pa.array(counts[n].astype(np.int64)) for n in names), pa.array(mean_surprise(part, entries))]
+        columns = [part["doc_id"], part["lang"], *(pa.array(counts[n].astype(np.int64)) for n in names), pa.array(mean_surprise(part, _model(files)))]
         return pa.record_batch(columns, ["doc_id", "lang", *names, "log_perplexity"])
 
-    def judge(block: pa.Table, entries: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([measure(part, entries) for part in by_bytes(_unpack(block["body"][0]))])
-
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, {', '.join(f'{n} long' for n in names)}, log_perplexity double"
-    blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(judge, schema).write.parquet(f"{folder}/scores")
+    map_texts(texts, measure, schema).write.parquet(f"{folder}/scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scores = spark.read.parquet(f"{folder}/scores").withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75])
     bands = scores.filter("not base_failed").groupBy("lang").agg(quartiles.alias("q")).select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
+    bands.write.parquet(f"{folder}/bands")
+    bands = spark.read.parquet(f"{folder}/bands")
     reach = band * F.greatest(F.col("high") - F.col("low"), F.lit(0.01))
     usual = F.col("log_perplexity").between(F.col("low") - reach, F.col("high") + reach)
-    return scores.join(bands, "lang", "left").select(
+    return scores.join(for_each_language(bands, bands.count()), "lang", "left").select(
         "doc_id", *names, "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), F.exp("log_perplexity").alias("perplexity")
     )
 
