@@ -19,19 +19,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.expressions import is_real_order
 from cartwright.operators.current import latest_rows
 from cartwright.operators.facts import build_order_fact, build_order_fact_booked, build_order_line_fact, order_line_fact
 from cartwright.operators.lookups import lkp_merchants, lkp_products
 from cartwright.operators.quality import key_tests, require_passing, revenue_reconciliation
+from cartwright.operators.reporting import shifted_totals
 from cartwright.plans.incremental import (
     LANDING_FEEDS,
-    landed_since,
+    PARTS,
     latest_loaded_at,
+    merge_changed_orders,
     orders_placed_since,
-    rebuild_orders,
     restrict_to_orders,
-    touched_orders,
     unseen_keys,
     watermark_value,
 )
@@ -50,40 +49,12 @@ KEYS = {
 }
 FACTS = ("order_fact", "order_fact_booked", "order_line_fact")
 REPORTS = {"daily_revenue": "order_fact", "daily_revenue_booked": "order_fact_booked"}
-#: Parts of each fact. A part is written by one task, so choose more for tables of more than some 10 GB.
-PARTS = 16
 
 
 class RevenueGapWarning(UserWarning):
     """Fact revenue and line revenue differ by more than the reconciliation allows."""
 
 
-def daily_totals(fact: DataFrame, sign: int = 1) -> DataFrame:
-    """Revenue, orders and orders with a known revenue of real orders for each order date."""
-    real = fact.where(is_real_order("is_test"))
-    one = F.lit(sign).cast("long")
-    return real.groupBy(F.to_date("ordered_at").alias("order_date")).agg(
-        F.sum(F.col("revenue") * sign).cast("decimal(28,2)").alias("daily_revenue"),
-        F.sum(one).alias("orders"),
-        F.coalesce(F.sum(F.when(F.col("revenue").isNotNull(), one)), F.lit(0)).alias("priced_orders"),
-    )
-
-
-def shifted_totals(report: DataFrame | None, old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """``report`` after the rows ``old`` of its fact have given way to ``new``.
-
-    Days are summed over a few rows each, however long the history. A day
-    without orders disappears, and one whose revenues are all NULL has a NULL
-    revenue, as in a report that is built anew.
-    """
-    changes = [daily_totals(new)] + ([] if old is None else [daily_totals(old, -1)]) + ([] if report is None else [report])
-    sums = reduce(DataFrame.unionByName, changes).groupBy("order_date").agg(
-        *[F.sum(c).alias(c) for c in ("daily_revenue", "orders", "priced_orders")]
-    )
-    revenue = F.when(F.col("priced_orders") > 0, F.col("daily_revenue").cast("decimal(28,2)"))
-    return sums.where("orders > 0").withColumn("daily_revenue", revenue)
-
-
 def check_keys(facts: dict[str, DataFrame]) -> None:
     """Stop the run if a fact has a NULL or repeated key; the error names each failed test."""
     tests = reduce(DataFrame.unionByName, [key_tests(name, fact, KEYS[name]) for name, fact in facts.items()])
@@ -112,15 +83,6 @@ def compare_tables(name: str, old: DataFrame | None, new: DataFrame | None, tabl
     )
 
 
-def _changed_booked_orders(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str) -> Parts:
-    """Rebuild the orders that rows landed since the last run can change."""
-    name, since = "order_fact_booked", warehouse.state("order_fact_booked")["last_seen"]
-    found = touched_orders(landed_since(feeds, since, include_since=False), feeds)
-    touched = warehouse.read_folders(warehouse.write(f"{name}/touched", found)[0])
-    stored = warehouse.read(name, warehouse.parts_with(name, touched, "order_id"))
-    return warehouse.merge(name, rebuild_orders(stored, feeds, touched, run_ts), "order_id")
-
-
 def _recent_orders(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str) -> Parts:
     """Rebuild the orders placed since the latest load stamp; earlier ones stay as they were written."""
     since = watermark_value(warehouse.read("order_fact"), "updated_at_dwh", warehouse.spark)
@@ -161,7 +123,7 @@ def update_tables(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str
     else:
         written = {
             "order_fact": _recent_orders(warehouse, feeds, run_ts),
-            "order_fact_booked": _changed_booked_orders(warehouse, feeds, run_ts),
+            "order_fact_booked": merge_changed_orders(warehouse, feeds, run_ts),
             "order_line_fact": _new_lines(warehouse, feeds["order_lines"], run_ts),
         }
 

@@ -35,7 +35,8 @@ from cartwright.operators.facts import (
     order_line_fact,
 )
 from cartwright.sources.feeds import landed
-from cartwright.sources.tables import commit_version, latest_commit, write_version
+from cartwright.sources.tables import commit_version, write_version
+from cartwright.sources.warehouse import Parts, Warehouse
 
 #: Feeds whose rows can change the order facts.
 LANDING_FEEDS = ["shop_orders", "order_lines", "shipments", "shipment_lines", "merchants"]
@@ -249,25 +250,42 @@ def run_versioned_refresh(
     return spark.read.parquet(path)
 
 
+#: Parts of a stored fact. Each is written by one task, so choose more for tables of more than some 10 GB.
+PARTS = 16
+BOOKED = "order_fact_booked"
+
+
+def merge_changed_orders(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str) -> Parts:
+    """New parts of the stored booked fact, with the orders rebuilt that rows landed since its last run can change.
+
+    Only the parts that hold such orders are read and written. They are
+    current once the caller commits them.
+    """
+    since = warehouse.state(BOOKED)["last_seen"]
+    found = touched_orders(landed_since(feeds, since, include_since=False), feeds)
+    touched = warehouse.read_folders(warehouse.write(f"{BOOKED}/touched", found)[0])
+    stored = warehouse.read(BOOKED, warehouse.parts_with(BOOKED, touched, "order_id"))
+    return warehouse.merge(BOOKED, rebuild_orders(stored, feeds, touched, run_ts), "order_id")
+
+
 def changed_order_refresh(
-    spark: SparkSession, table_folder: str, feeds: dict[str, DataFrame], run_ts: str
+    spark: SparkSession, table_folder: str, feeds: dict[str, DataFrame], run_ts: str, parts: int = PARTS
 ) -> DataFrame:
-    """One change-driven refresh of a versioned booked fact.
+    """One change-driven refresh of a booked fact that is stored in parts under ``table_folder``.
 
     The run rebuilds orders touched by rows landed from the ``last_seen`` time
-    on that its previous run recorded (everything, for a table with no
-    versions), and records the largest ``loaded_at`` it saw as the next run's start.
-    Rerunning after a stop repeats the same merge, because the previous
-    version and start stay current until the commit.
+    on that its previous run recorded (everything, for a new table), and
+    records the largest ``loaded_at`` it saw as the next run's start. Rerunning
+    after a stop repeats the same merge, because the previous parts and start
+    stay current until the commit.
     """
-    commit = latest_commit(spark, table_folder)
-    if commit is None:
-        target, since, include = None, WATERMARK_FLOOR, True
+    warehouse, seen = Warehouse(spark, table_folder), latest_loaded_at(feeds, LANDING_FEEDS)
+    if warehouse.parts(BOOKED):
+        changes, whole = merge_changed_orders(warehouse, feeds, run_ts), {}
     else:
-        target, since, include = spark.read.parquet(commit["version_path"]), commit["last_seen"], False
-    seen = latest_loaded_at(feeds, LANDING_FEEDS)
-    refreshed = refresh_changed_orders(target, feeds, since, run_ts, include_since=include)
-    return run_versioned_refresh(spark, table_folder, refreshed, last_seen=seen, run_ts=run_ts)
+        changes, whole = warehouse.write(BOOKED, build_order_fact_booked(feeds, run_ts), "order_id", parts), {BOOKED: parts}
+    warehouse.commit({BOOKED: changes}, of=whole, state={"last_seen": seen, "run_ts": run_ts})
+    return warehouse.read(BOOKED)
 
 
 def missed_by_watermark(feeds: dict[str, DataFrame], t0: str) -> DataFrame:

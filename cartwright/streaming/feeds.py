@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cartwright.operators.current import latest_rows
-from cartwright.operators.facts import FACT_COLUMNS, build_order_fact_booked, order_line_fact
+from cartwright.operators.facts import build_order_fact_booked, order_line_fact
 from cartwright.operators.refunds import events_from_sums
-from cartwright.operators.reporting import daily_revenue
-from cartwright.plans.incremental import restrict_to_orders, touched_orders, upsert_by_key
+from cartwright.operators.reporting import shifted_totals
+from cartwright.plans.incremental import PARTS, restrict_to_orders, touched_orders
 from cartwright.sources.schemas import EVENT_TIME, FEED_SCHEMAS, FEEDS
-from cartwright.sources.tables import commit_version, latest_commit, read_table, write_version
+from cartwright.sources.tables import commit_version, latest_commit, read_table
+from cartwright.sources.warehouse import Warehouse
 
 
 def feed_stream(
@@ -284,16 +285,18 @@ def order_fact_stream(
 
     Per micro-batch: the batch's rows are appended to the raw tables (in the
     batch's own folder, so a replay rewrites the same files); the orders they
-    touch are rebuilt from all raw rows landed so far and upserted into the
-    fact; and the report days of those orders, before and after, are
-    recomputed from the new fact and merged into the report. Rows are never
-    dropped as late: a row landing weeks after its order updates that day.
-    Returns the current fact and report.
+    touch are rebuilt from all raw rows landed so far, and replace their old
+    rows in the parts of the fact that hold them; the report follows from the
+    difference between those parts. Rows are never dropped as late: a row
+    landing weeks after its order updates that day. Fact and report are
+    committed together. Returns the current fact and report.
     """
+    fact, report = "order_fact_booked", "daily_revenue_booked"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit = latest_commit(spark, f"{root}/fact")
-        if commit is not None and int(commit["batch_id"]) >= batch_id:
+        warehouse = Warehouse(spark, root)
+        last = warehouse.state(fact)
+        if last and int(last["batch_id"]) >= batch_id:
             return
         for feed in ORDER_STREAM_FEEDS:
             batch.where(F.col("feed") == feed).select(*FEED_SCHEMAS[feed].names).write.mode(
@@ -307,37 +310,19 @@ def order_fact_stream(
             for f in ORDER_STREAM_FEEDS
         }
         landed = {f: batch.where(F.col("feed") == f).withColumn("restamp", F.lit(True)) for f in ORDER_STREAM_FEEDS}
-        changed = touched_orders(landed, raw)
-        stamp = _processing_time(spark)
-        rebuilt = build_order_fact_booked(restrict_to_orders(raw, changed), stamp)
-        previous = None if commit is None else spark.read.parquet(commit["version_path"])
-        fact = upsert_by_key(previous, rebuilt, "order_id").select(FACT_COLUMNS)
-        fact_path = write_version(fact, f"{root}/fact/versions")
-        new_fact = spark.read.parquet(fact_path)
-
-        days = rebuilt.select(F.to_date("ordered_at").alias("order_date"))
-        if previous is not None:
-            days = days.union(
-                previous.join(changed, "order_id", "left_semi").select(
-                    F.to_date("ordered_at").alias("order_date")
-                )
-            )
-        days = days.distinct()
-        fresh = daily_revenue(new_fact.join(days, F.to_date("ordered_at") == days.order_date, "left_semi"))
-        if commit is None:
-            report = daily_revenue(new_fact)
-        else:
-            old = spark.read.parquet(commit["report_path"])
-            report = old.join(days, "order_date", "left_anti").unionByName(fresh)
-        report_path = write_version(report, f"{root}/report/versions")
-        # One row names both, so a stop before it leaves both tables as they were.
-        commit_version(spark, f"{root}/fact", fact_path, report_path=report_path, batch_id=str(batch_id))
+        rebuilt = build_order_fact_booked(restrict_to_orders(raw, touched_orders(landed, raw)), _processing_time(spark))
+        parts = warehouse.merge(fact, rebuilt, "order_id") if last else warehouse.write(fact, rebuilt, "order_id", PARTS)
+        changes, whole = {fact: parts}, {report: 1} | ({} if last else {fact: PARTS})
+        new = warehouse.read_folders(f for folders in parts.values() for f in folders)
+        if new is not None:
+            totals = shifted_totals(warehouse.read(report), warehouse.read(fact, parts), new)
+            changes[report] = warehouse.write(report, totals.coalesce(1))
+        warehouse.commit(changes, of=whole, state={"batch_id": str(batch_id)})
 
     stream = order_feeds_stream(spark, landing, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    commit = latest_commit(spark, f"{root}/fact")
-    fact, report = spark.read.parquet(commit["version_path"]), spark.read.parquet(commit["report_path"])
-    return {"fact": fact, "report": report.orderBy("order_date")}
+    warehouse = Warehouse(spark, root)
+    return {"fact": warehouse.read(fact), "report": warehouse.read(report).drop("priced_orders").orderBy("order_date")}
 
 
 def _processing_time(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from fixtures import edge_feeds, ts
 
 from cartwright.operators.facts import build_order_fact, build_order_fact_booked, build_order_line_fact
 from cartwright.operators.quality import FailedChecksError
-from cartwright.operators.reporting import daily_revenue
+from cartwright.operators.reporting import daily_revenue, shifted_totals
 from cartwright.plans import daily_run, incremental, pipeline
 from cartwright.sources.feeds import landed_before, read_feeds
 from cartwright.sources.schemas import CORE_FEEDS, FEED_SCHEMAS
@@ -122,9 +122,9 @@ def test_report_follows_moved_resent_and_flagged_orders(spark, tmp_path):
     ]
     lines = [("L09", "O7", "P1", 2, None, "fulfilled", datetime(2025, 4, 1)), ("L10", "O8", "P1", 6, None, "fulfilled", datetime(2025, 4, 1))]
     old, new = (build_order_fact_booked(f, RUN) for f in (feeds, _with(spark, feeds, shop_orders=orders, order_lines=lines)))
-    report = daily_run.shifted_totals(None, None, old)
+    report = shifted_totals(None, None, old)
     assert _rows(report) == _rows(daily_revenue(old))
-    assert _rows(daily_run.shifted_totals(report, old, new)) == _rows(daily_revenue(new))
+    assert _rows(shifted_totals(report, old, new)) == _rows(daily_revenue(new))
 
 
 def test_later_sessions_find_one_current_table_by_name(spark, tmp_path):

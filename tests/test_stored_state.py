@@ -54,12 +54,12 @@ def test_order_stream_resumes_after_a_stop_before_its_commit(spark, tmp_path, mo
     def stop(*args, **state):
         raise RuntimeError("stopped")
 
-    commit = streams.commit_version
+    commit = Warehouse.commit
     for part in (1, 2):  # in the very first batch, and in a later one
-        monkeypatch.setattr(streams, "commit_version", stop)
+        monkeypatch.setattr(Warehouse, "commit", stop)
         with pytest.raises(Exception, match="stopped"):
             run()
-        monkeypatch.setattr(streams, "commit_version", commit)
+        monkeypatch.setattr(Warehouse, "commit", commit)
         result = run()
         assert _orders(result["fact"]) == _orders(build_order_fact_booked(feeds, RUN))
         land(part, feeds)
