@@ -15,15 +15,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.arrays import IS_SPACE, Ranges, map_texts
 
 UNKNOWN = "und"
-#: Labelled documents used for each language, on average, and words taken from each.
-DOCUMENTS_PER_LANGUAGE = 400
-_SAMPLE_WORDS = 150
+#: What the model learns from: so many different texts of each language, so many words of each text, and so many
+#: languages at most, the most frequent ones.
+TEXTS_PER_LANGUAGE, WORDS_PER_TEXT, LANGUAGES = 400, 150, 200
+#: Words are taken in so many stretches, spread evenly over the text. Longer words are read in parts.
+_STRETCHES, _WORD = 5, r"[^\x20\x09-\x0D]{1,60}"
 _TABLE_BITS = 18
 #: Chains are read in parts of so many words.
 _PART = 128
@@ -173,16 +175,30 @@ def predict(model: Model, texts: list[str | None]) -> tuple[list[str], list[floa
     )
 
 
-def labelled_sample(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """About ``per_language`` documents of each non-null ``lang``, chosen by a hash of text; part of each."""
-    labelled = docs.filter("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().collect()
+def labelled_sample(
+    docs: DataFrame, texts: int = TEXTS_PER_LANGUAGE, words: int = WORDS_PER_TEXT, languages: int = LANGUAGES
+) -> list[tuple[str, str]]:
+    """Up to ``texts`` different texts of each non-null ``lang``, and up to ``words`` words from all over each.
+
+    Texts are drawn by their hash, so copies count once and rare languages are
+    drawn as often as frequent ones. What reaches the Spark driver is bounded
+    by the three parameters, whatever the size of the table.
+    """
+    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 52))
+    labelled = docs.filter("lang is not null and text is not null").select("lang", "text", draw.alias("draw"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"), F.count("*").alias("rows"))
+    counts = counts.orderBy(F.desc("rows"), "lang").limit(languages).collect()
     if not counts:
         return []
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r[0], min(1.0, per_language / r[1]))))
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
-    words = F.array_join(F.slice(F.split("text", " "), 1, _SAMPLE_WORDS), " ")
-    rows = labelled.filter(draw < share[F.col("lang")]).select("lang", F.substring(words, 1, 20 * _SAMPLE_WORDS)).collect()
+    # Twice the share that is needed on average; the rest is cut off below.
+    limit = F.create_map(*(F.lit(x) for r in counts for x in (r.lang, int(min(1.0, 2 * texts / r.n) * (1 << 52)))))
+    chosen = labelled.filter(F.col("draw") < limit[F.col("lang")]).dropDuplicates(["lang", "draw"])
+    chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).filter(F.col("rank") <= texts)
+    found = chosen.select("lang", F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)).alias("words"))
+    size, stretch = F.size("words"), words // _STRETCHES
+    starts = [F.floor(k * (size - stretch) / (_STRETCHES - 1)).cast("int") + 1 for k in range(_STRETCHES)]
+    spread = F.concat(*[F.slice("words", start, stretch) for start in starts])
+    rows = found.select("lang", F.array_join(F.when(size > words, spread).otherwise(F.col("words")), " ")).collect()
     return sorted(map(tuple, rows))
 
 

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwright.llm.language import features, forward_backward, identify_language, predict, train
+from cartwright.llm.language import features, forward_backward, identify_language, labelled_sample, predict, train
 
 
 def test_forward_backward_equals_all_paths():
@@ -46,3 +46,18 @@ def test_odd_rows(make_docs, odd_texts):
         assert (r.lang_pred == "und") == (not any(map(str.isalpha, r.row.text or ""))) and 0 <= r.score <= 1
     assert identify_language(make_docs([])).count() == 0
     assert {r.lang_pred for r in identify_language(make_docs(["a b"], lang=[None])).collect()} == {"und"}
+
+
+def test_copies_and_long_texts_do_not_crowd_out_the_sample(make_docs):
+    english, german = "the house is here and they were with that thing", "das haus ist hier und sie waren nicht mit einem ding"
+    several = [f"{english} number {k}" for k in range(30)] + [f"{german} nummer {k}" for k in range(30)]
+    long = " ".join(f"w{k}" for k in range(10_000))
+    texts = [english] * 3000 + several + [long, "x" * 5000]
+    docs = make_docs(texts, lang=["en"] * 3030 + ["de"] * 30 + ["long"] * 2)
+    sample = labelled_sample(docs, texts=20, words=50)
+    by_lang = {lang: [t for name, t in sample if name == lang] for lang in ("en", "de", "long")}
+    assert [len(x) for x in by_lang.values()] == [20, 20, 2] and len(set(by_lang["en"])) == 20
+    words = next(t for t in by_lang["long"] if t[0] == "w").split()
+    assert len(words) == 50 and words[0] == "w0" and words[-1] == "w9999" and "w5000" in words
+    assert {lang for lang, _ in labelled_sample(docs, languages=1)} == {"en"}
+    assert predict(train(labelled_sample(docs.filter("lang <> 'long'"))), [english, german])[0] == ["en", "de"]
