@@ -31,9 +31,14 @@ _LOG = "number long, table_name string, part int, folders array<string>, of int,
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """``root`` defaults to a fixed folder under the session's shared checkpoint folder."""
+        """``root`` defaults to a folder under ``spark.checkpoint.dir``, the same one for every application.
+
+        Spark itself checkpoints to a subfolder of its own for each application;
+        that one is used only where the setting is missing.
+        """
         self.spark = spark
-        self.root = (root or f"{storage_root(spark)}/cartwright/warehouse").rstrip("/")
+        shared = spark.conf.get("spark.checkpoint.dir", None) or storage_root(spark)
+        self.root = (root or f"{shared.rstrip('/')}/cartwright/warehouse").rstrip("/")
         self._entries: list | None = None
 
     def _log(self, name: str | None = None) -> list:
