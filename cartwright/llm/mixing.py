@@ -3,7 +3,7 @@
 The words of each source are summed, targets are derived from the sums, and a
 source's rate is its target over its size. A document is emitted floor(rate)
 times, and once more with the probability of the remaining fraction, drawn from
-a hash of its id. The same input and seed give the same mix.
+a hash of its id and text. The same input and seed give the same mix.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ def plan_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     Returns ``doc`` (the whole row, so that no name can clash), ``size`` in
     words, ``source_size``, ``target`` and ``copies``. Null texts have size 0
-    and null sources form a source of their own. Repeated rows get equal
+    and null sources form a source of their own. Each text has a draw of its
+    own, also where ids are null or repeated; only rows equal in both get equal
     draws. An empty table gives an empty result.
     """
     storage_root(docs.sparkSession)
@@ -58,7 +59,7 @@ def plan_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
     if targets.count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64("doc.doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    draw = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     joined = sized.join(targets, F.col("doc.source").eqNullSafe(F.col("source"))).drop("source")
     return joined.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
 

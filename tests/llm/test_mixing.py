@@ -44,3 +44,11 @@ def test_mix_repeats_whole_rows_and_agrees_with_its_plan(make_docs, odd_texts):
     counts = {r.doc_id: r["count"] for r in mixed.drop("count").groupBy("doc_id").count().collect()}
     assert counts == {r.doc.doc_id: r.copies for r in plan if r.copies}
     assert mix_sources(make_docs([])).count() == 0
+
+
+def test_rows_without_ids_have_draws_of_their_own(make_docs):
+    n = 3000
+    texts = [f"text number {i}" for i in range(n)]
+    plan = plan_copies(make_docs(texts, doc_id=[None] * n, source=["ab"[i % 2] for i in range(n)]))
+    for r in plan.groupBy("doc.source").agg({"target": "max", "copies": "sum"}).collect():
+        assert r["sum(copies)"] * 3 == pytest.approx(r["max(target)"], rel=0.1)
