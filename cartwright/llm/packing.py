@@ -128,8 +128,9 @@ def pack(pieces: DataFrame, capacity: int, group_items: int = GROUP_ITEMS, round
         if not count:
             break
         groups = -(-count // group_items)
-        # Sequences move whole, so that a group can compare its packing with the one before.
-        dealt = F.xxhash64("sequence_id", F.lit(turn)) if turn else F.xxhash64(*pieces.columns)
+        # Rows are dealt by their place in the stored table, so equal ones spread too. Later, sequences
+        # move whole, so that a group can compare its packing with the one before.
+        dealt = F.xxhash64("sequence_id", F.lit(turn)) if turn else F.xxhash64(F.monotonically_increasing_id())
         keyed = loose.withColumn("group", F.lit(used) + F.pmod(dealt, F.lit(groups)))
         used += groups
         schema = StructType([*keyed.schema.fields, StructField("loose", BooleanType())])
@@ -145,7 +146,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
     """Encode whole texts and pack them into sequences of at most ``capacity`` ids.
 
     Null and empty texts are one id, ``end_id``. Repeated rows are packed as
-    often as they occur. Columns other than ``doc_id`` and ``text`` are ignored.
+    often as they occur, and null or repeated ids stand at their pieces as given. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     return pack(encoded_pieces(docs, vocabulary, capacity, end_id), capacity)
 

@@ -86,3 +86,9 @@ def test_bound_never_exceeds_a_packing(sizes):
     bins, offsets, count = best_fit_decreasing(sizes, 20)
     assert lower_bound(sizes, 20) <= count
     assert all(sizes[bins == b].sum() <= 20 for b in range(count))
+
+
+def test_equal_rows_are_packed_in_many_groups(spark):
+    table = spark.range(4000).selectExpr("cast(null as long) as doc_id", "7L as length")
+    rows = pack(table, 100, group_items=500, rounds=1).selectExpr("shiftright(sequence_id, 32) as dealt").groupBy("dealt").count().collect()
+    assert len(rows) == 8 and max(r["count"] for r in rows) < 1000
