@@ -184,6 +184,12 @@ def linked_fingerprints(prints: DataFrame, most: int) -> DataFrame:
     return dealt.repartition("at").select("pair", "fingerprint", "id").mapInArrow(join, "u long, v long")
 
 
+def _grouped(classes: DataFrame, most: int) -> DataFrame:
+    """Add to rows with one ``fingerprint`` each the ``near``, a fingerprint that all linked ones share."""
+    roots = connected_components(linked_fingerprints(classes.select("fingerprint", F.col("fingerprint").alias("id")), most))
+    return classes.join(roots, F.col("fingerprint") == F.col("u"), "left").withColumn("near", F.coalesce("root", "fingerprint")).drop("u", "root")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """The fingerprint of every text and the least ``doc_id`` it is linked to, over any number of links.
 
@@ -191,7 +197,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     shorter texts are one shingle. Null texts and texts without a word have
     fingerprint 0 and are linked like any other. Rows of equal fingerprint are
     joined before links are sought, so large groups of copies cost one entry.
-    Repeated rows stay, other columns are ignored, and an empty table gives an
+    Rows with a null id link like any other and take the component of their
+    group, which is null only where no row of the group has an id. Repeated rows stay, other columns are ignored, and an empty table gives an
     empty result.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "simhash")
@@ -201,9 +208,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
 
     map_texts(documents(docs), hashed, "doc_id long, fingerprint long").write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    roots = connected_components(linked_fingerprints(classes.filter("id is not null"), most))
-    named = classes.join(roots, F.col("id") == F.col("u"), "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    grouped = _grouped(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), most)
+    grouped.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    named = groups.join(groups.groupBy("near").agg(F.min("id").alias("component_id")), "near")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
@@ -226,9 +234,7 @@ def first_of_each_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> Dat
     map_texts(texts, hashed, "key_id long, key_text long, fingerprint long").write.parquet(f"{folder}/prints")
     no_id = (F.col("key_id") == F.lit(-(1 << 63))).alias("no_id")
     classes = spark.read.parquet(f"{folder}/prints").groupBy("fingerprint").agg(F.min(F.struct(no_id, *names)).alias("least"))
-    roots = connected_components(linked_fingerprints(classes.select("fingerprint", F.col("fingerprint").alias("id")), most))
-    named = classes.join(roots, F.col("fingerprint") == F.col("u"), "left")
-    return named.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least").alias("least")).select(*(f"least.{n}" for n in names))
+    return _grouped(classes, most).groupBy("near").agg(F.min("least").alias("least")).select(*(f"least.{n}" for n in names))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,9 @@ def test_links_in_clouds_chains_and_noise(spark):
         root = [low if r == high else r for r in root]
     assert root == components(prints, 4)
     assert len(edges) <= 15 * len(prints)
+
+
+def test_null_and_repeated_ids_link_by_their_texts(make_docs):
+    a, b, c = (" ".join(f"{x}{n}" for n in range(100)) for x in "abc")
+    rows = near_duplicates(make_docs([a, a, b, c, c, c], doc_id=[None, 8, None, 8, 5, 5])).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 8), (5, 5), (5, 5), (8, 5), (8, 8)]
