@@ -65,15 +65,20 @@ def stretches(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...] | Non
 def _groups(batches: Iterator[pa.RecordBatch], size: Callable[[pa.RecordBatch], int], limit: int) -> Iterator[pa.Table]:
     """Tables of about ``limit`` in size from rows sorted by ``minimiser``; none is split between two."""
     held: list[pa.RecordBatch] = []
+    total = 0
     for batch in batches:
+        if not batch.num_rows:
+            continue
         held.append(batch)
-        if sum(map(size, held)) < limit:
+        total += size(batch)
+        if total < limit or held[0]["minimiser"][0] == batch["minimiser"][-1]:
             continue
         table = pa.Table.from_batches(held)
         keys = table["minimiser"].to_numpy()
-        if cut := int(np.searchsorted(keys, keys[-1])):
-            yield table.slice(0, cut)
-            held = table.slice(cut).to_batches()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        yield table.slice(0, cut)
+        held = table.slice(cut).to_batches()
+        total = sum(map(size, held))
     if held:
         yield pa.Table.from_batches(held)
 
@@ -134,19 +139,23 @@ def later_copies(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """
     ids, texts, first = (table[c].to_numpy() for c in ("key_id", "key_text", "first"))
     strings = table["bytes"].to_pylist()
+    # Documents in order: by id, and by text where an id is null or stands at several texts.
+    order = np.lexsort((texts, ids))
+    docs = np.empty(len(ids), np.int64)
+    docs[order] = np.cumsum((np.diff(ids[order], prepend=ids[order[:1]]) != 0) | (np.diff(texts[order], prepend=texts[order[:1]]) != 0))
     earliest: dict[bytes, int] = {}
     same = np.arange(len(strings))
-    for i in np.lexsort((first, ids)).tolist():
+    for i in np.lexsort((first, docs)).tolist():
         same[i] = earliest.setdefault(strings[i], i)
     chosen = np.fromiter(earliest.values(), np.int64)
     sizes = np.array([len(b) for b in strings])
     ranges = lambda of, a, b: pa.record_batch([pa.array(x) for x in (ids[of], texts[of], a, b)], ["key_id", "key_text", "first", "last"])
-    copies = np.flatnonzero((ids != ids[same]) | (first != first[same]))
+    copies = np.flatnonzero((docs != docs[same]) | (first != first[same]))
     yield ranges(copies, first[copies], first[copies] + sizes[copies])
 
     # The bytes between stretches can't be part of a window, so any will do.
     text = np.frombuffer(b"\0".join(earliest) + b"\0", np.uint8)
-    ids, texts, first, sizes = ids[chosen], texts[chosen], first[chosen], sizes[chosen] + 1
+    ids, texts, docs, first, sizes = ids[chosen], texts[chosen], docs[chosen], first[chosen], sizes[chosen] + 1
     begin = np.cumsum(sizes) - sizes
     row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     window = np.arange(len(text)) - begin[row] <= sizes[row] - 1 - length
@@ -160,8 +169,8 @@ def later_copies(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     several = np.bincount(group, minlength=count + 1)[group] > 1
     place, group = place[several], group[several]
     start = first[row[place]] + place - begin[row[place]]
-    order = np.lexsort((start, ids[row[place]], group))
-    place, group, start, doc = place[order], group[order], start[order], ids[row[place]][order]
+    order = np.lexsort((start, docs[row[place]], group))
+    place, group, start, doc = place[order], group[order], start[order], docs[row[place]][order]
     head = np.flatnonzero(np.diff(group, prepend=-1))
     leader = np.repeat(head, np.diff(np.append(head, len(group))))
     later = np.sort(place[(doc != doc[leader]) | (start != start[leader])])
@@ -177,8 +186,9 @@ def later_copies(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
 def remove_later_copies(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
-    Earlier is a smaller ``doc_id``, or the same document further left; rows
-    equal in id and text count as one document. Returns ``doc_id``,
+    Earlier is a smaller ``doc_id``, or the same document further left. Different
+    texts with the same id or none are documents of their own, in an order
+    that follows from their texts; rows equal in id and text count as one. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the
     other bytes. Strings are judged on the input. Null texts are empty, null
     ids come first, other columns are ignored, and an empty table gives an

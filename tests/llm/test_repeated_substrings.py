@@ -52,3 +52,10 @@ def test_equals_comparing_every_string(make_docs, odd_texts):
     assert remove_later_copies(make_docs([])).count() == 0
     twice = remove_later_copies(make_docs(["q" * 99 + "r" * 99, "q" * 99 + "r" * 99], doc_id=[None, None])).collect()
     assert [r.n_removed for r in twice] == [0, 0]
+
+
+def test_different_texts_without_an_id_are_different_documents(make_docs):
+    shared = "".join(map(str, range(100)))
+    for ids in ([None, None], [7, 7]):
+        rows = remove_later_copies(make_docs([shared + "a" * 20, shared + "b" * 20], doc_id=ids)).collect()
+        assert sorted(r.n_removed for r in rows) == [0, len(shared)]
