@@ -29,10 +29,8 @@ from cartwright.plans.incremental import (
     PARTS,
     latest_loaded_at,
     merge_changed_orders,
-    orders_placed_since,
-    restrict_to_orders,
+    placed_since_load,
     unseen_keys,
-    watermark_value,
 )
 from cartwright.sources.feeds import landed
 from cartwright.sources.warehouse import Parts, Warehouse
@@ -85,9 +83,7 @@ def compare_tables(name: str, old: DataFrame | None, new: DataFrame | None, tabl
 
 def _recent_orders(warehouse: Warehouse, feeds: dict[str, DataFrame], run_ts: str) -> Parts:
     """Rebuild the orders placed since the latest load stamp; earlier ones stay as they were written."""
-    since = watermark_value(warehouse.read("order_fact"), "updated_at_dwh", warehouse.spark)
-    batch = build_order_fact(restrict_to_orders(feeds, orders_placed_since(feeds, since)), run_ts)
-    return warehouse.merge("order_fact", batch, "order_id")
+    return warehouse.merge("order_fact", placed_since_load(warehouse.read("order_fact"), feeds, run_ts), "order_id")
 
 
 def _new_lines(warehouse: Warehouse, order_lines: DataFrame, run_ts: str) -> Parts:

@@ -1,10 +1,12 @@
 """Incremental refresh of the stored facts.
 
 Plain Parquet has no MERGE, and overwriting a path that the same job reads
-destroys it, so every refresh writes the merged table as a **new version**
-and then records it in the table's commit log; readers follow the log. A run
-that stops before its commit leaves the previous version current, and a
-rerun computes the same merge again, so no key is lost or doubled.
+destroys it, so a refresh writes the changed part of a table to **new folders**
+and then records those in the table's log; readers follow the log. A run
+that stops before its commit leaves the previous state current, and a
+rerun computes the same merge again, so no key is lost or doubled. Facts are
+stored in parts by a hash of their key (``Warehouse``) or by order month
+(``plans.pipeline.upsert_months``), and only parts with changed orders are rewritten.
 
 Three refresh rules are offered:
 
@@ -35,7 +37,6 @@ from cartwright.operators.facts import (
     order_line_fact,
 )
 from cartwright.sources.feeds import landed
-from cartwright.sources.tables import commit_version, write_version
 from cartwright.sources.warehouse import Parts, Warehouse
 
 #: Feeds whose rows can change the order facts.
@@ -198,22 +199,30 @@ def orders_placed_since(feeds: dict[str, DataFrame], watermark: str) -> DataFram
     return current.where(F.col("ordered_at") >= ts_literal(watermark)).select("order_id")
 
 
+def placed_since_load(target: DataFrame | None, feeds: dict[str, DataFrame], run_ts: str) -> DataFrame:
+    """First-shipment fact rows of orders placed at or after the target's latest ``updated_at_dwh``."""
+    spark = next(iter(feeds.values())).sparkSession
+    w = watermark_value(target, "updated_at_dwh", spark)
+    return build_order_fact(restrict_to_orders(feeds, orders_placed_since(feeds, w)), run_ts)
+
+
+def placed_since_latest(target: DataFrame | None, feeds: dict[str, DataFrame], run_ts: str) -> DataFrame:
+    """Booked fact rows of orders placed at or after the target's latest ``ordered_at``."""
+    spark = next(iter(feeds.values())).sparkSession
+    w = watermark_value(target, "ordered_at", spark)
+    return build_order_fact_booked(restrict_to_orders(feeds, orders_placed_since(feeds, w)), run_ts)
+
+
 def refresh_by_load_time(target: DataFrame | None, feeds: dict[str, DataFrame], run_ts: str) -> DataFrame:
     """First-shipment fact refresh as written: orders placed at or after the
     target's latest ``updated_at_dwh`` are rebuilt and upserted."""
-    spark = next(iter(feeds.values())).sparkSession
-    w = watermark_value(target, "updated_at_dwh", spark)
-    batch = build_order_fact(restrict_to_orders(feeds, orders_placed_since(feeds, w)), run_ts)
-    return upsert_by_key(target, batch, "order_id")
+    return upsert_by_key(target, placed_since_load(target, feeds, run_ts), "order_id")
 
 
 def refresh_by_order_time(target: DataFrame | None, feeds: dict[str, DataFrame], run_ts: str) -> DataFrame:
     """Booked fact refresh as documented: orders placed at or after the target's
     latest ``ordered_at`` are rebuilt and upserted (the boundary order too)."""
-    spark = next(iter(feeds.values())).sparkSession
-    w = watermark_value(target, "ordered_at", spark)
-    batch = build_order_fact_booked(restrict_to_orders(feeds, orders_placed_since(feeds, w)), run_ts)
-    return upsert_by_key(target, batch, "order_id")
+    return upsert_by_key(target, placed_since_latest(target, feeds, run_ts), "order_id")
 
 
 def refresh_changed_orders(
@@ -241,15 +250,6 @@ def append_new_lines(target: DataFrame | None, order_lines: DataFrame, run_ts: s
     return order_line_fact(unseen_keys(current, target, "line_item_id"), run_ts)
 
 
-def run_versioned_refresh(
-    spark: SparkSession, table_folder: str, refreshed: DataFrame, **state: str
-) -> DataFrame:
-    """Write a refreshed table as a new version, commit it, and read it back."""
-    path = write_version(refreshed, table_folder)
-    commit_version(spark, table_folder, path, **state)
-    return spark.read.parquet(path)
-
-
 #: Parts of a stored fact. Each is written by one task, so choose more for tables of more than some 10 GB.
 PARTS = 16
 BOOKED = "order_fact_booked"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cartwright.functions.expressions import cents_to_dollars, month_start, parse_test_flag
 from cartwright.operators import facts, lookups, staging
@@ -15,8 +17,8 @@ from cartwright.operators.current import latest_rows
 from cartwright.plans.daily_run import KEYS, update_tables
 from cartwright.plans.incremental import (
     landed_since,
+    placed_since_latest,
     rebuild_orders,
-    restrict_to_orders,
     touched_orders,
     upsert_by_key,
 )
@@ -81,36 +83,35 @@ def _order_month():
     return F.coalesce(month_start("ordered_at"), F.lit(NO_MONTH).cast("date"))
 
 
-def order_month_map(spark: SparkSession, feeds: dict[str, DataFrame], table_folder: str) -> DataFrame:
-    """Each current order's month, written once per run as a small table.
+def stage_by_month(spark: SparkSession, feeds: dict[str, DataFrame], table_folder: str) -> dict[str, DataFrame]:
+    """Store the current orders, lines and shipments by order month, and the current merchants, in one pass over the feeds.
 
-    Every month's build reads its orders from this table instead of reducing
-    the whole order feed to current rows again; the written table also cuts
-    the lineage that each month's job would otherwise recompute.
+    Each month's build then reads its own folders only, however many months
+    there are. Lines and shipments without a known order go to no month.
     """
-    path = f"{table_folder.rstrip('/')}/_order_months/{uuid.uuid4().hex}"
-    latest_rows(feeds["shop_orders"], "order_id").select(
-        "order_id", _order_month().alias("order_month")
-    ).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def order_months(feeds: dict[str, DataFrame], month_map: DataFrame | None = None) -> list[str]:
+    folder = f"{table_folder.rstrip('/')}/_staged/{uuid.uuid4().hex}"
+    current = {name: rows for name, rows in facts.current_inputs(feeds).items() if name != "shipment_lines"}
+    dated = current["orders"].withColumn("order_month", _order_month())
+    _write_by_month(dated, f"{folder}/orders")
+    months = spark.read.parquet(f"{folder}/orders").select("order_id", "order_month")
+    for name in ("lines", "shipments"):
+        _write_by_month(current[name].join(months, "order_id"), f"{folder}/{name}")
+    current["merchants"].write.parquet(f"{folder}/merchants")
+    # An empty table leaves no file to read its columns from.
+    month = [StructField("order_month", DateType())]
+    columns = {name: StructType(rows.schema.fields + (month if name != "merchants" else [])) for name, rows in current.items()}
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in columns.items()}
+
+
+def _write_by_month(rows: DataFrame, path: str) -> None:
+    """One folder for each ``order_month``; busy months are written by several tasks, small ones share a task."""
+    rows.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(path)
+
+
+def order_months(staged: dict[str, DataFrame]) -> list[str]:
     """Order months present among current orders, ascending (one row per month)."""
-    if month_map is None:
-        month_map = latest_rows(feeds["shop_orders"], "order_id").select(
-            _order_month().alias("order_month")
-        )
-    rows = month_map.select("order_month").distinct().orderBy("order_month").collect()
-    return [r[0].isoformat() for r in rows if r[0] is not None]
-
-
-def orders_of_month(feeds: dict[str, DataFrame], month: str, month_map: DataFrame | None = None) -> DataFrame:
-    if month_map is None:
-        month_map = latest_rows(feeds["shop_orders"], "order_id").select(
-            "order_id", _order_month().alias("order_month")
-        )
-    return month_map.where(F.col("order_month") == F.lit(month).cast("date")).select("order_id")
+    rows = staged["orders"].select("order_month").distinct().orderBy("order_month").collect()
+    return [r[0].isoformat() for r in rows]
 
 
 def backfill_by_month(
@@ -118,41 +119,82 @@ def backfill_by_month(
 ) -> DataFrame:
     """Build the booked fact one order month at a time into month partitions.
 
-    Each month's orders are chosen first and only their rows are read into
-    the build, so one month's job is bounded by that month's data. A month
-    becomes current when its manifest row is written; a rerun with the same
-    ``run_ts`` skips months already built under it, so a stopped backfill
-    resumes at the first unfinished month.
+    The feeds are staged by month first, so one month's job is bounded by that
+    month's data. A month becomes current when its manifest row is written; a
+    rerun with the same ``run_ts`` skips months already built under it, so a
+    stopped backfill resumes at the first unfinished month.
     """
     stored = current_months(spark, table_folder)
     done = {m for m, e in stored.items() if e["tag"] == run_ts}
-    month_map = order_month_map(spark, feeds, table_folder)
-    months = order_months(feeds, month_map)
+    staged = stage_by_month(spark, feeds, table_folder)
+    months = order_months(staged)
     commit_months(spark, table_folder, {m: EMPTY_MONTH for m in stored if m not in months}, run_ts)
     for month in months:
-        if month in done:
-            continue
-        build_month(spark, feeds, table_folder, month, run_ts, month_map)
+        if month not in done:
+            build_month(spark, staged, table_folder, month, run_ts)
     return read_months(spark, table_folder).select(facts.FACT_COLUMNS)
 
 
 def build_month(
-    spark: SparkSession,
-    feeds: dict[str, DataFrame],
-    table_folder: str,
-    month: str,
-    run_ts: str,
-    month_map: DataFrame | None = None,
+    spark: SparkSession, staged: dict[str, DataFrame], table_folder: str, month: str, run_ts: str
 ) -> str:
-    """Build and replace one month of the booked fact; other months are untouched."""
-    ids = orders_of_month(feeds, month, month_map)
-    rows = facts.build_order_fact_booked(restrict_to_orders(feeds, ids), run_ts)
+    """Build and replace one month of the booked fact from the staged rows; other months are untouched."""
+    own = F.col("order_month") == F.lit(month).cast("date")
+    orders, lines, shipments = (staged[n].where(own).drop("order_month") for n in ("orders", "lines", "shipments"))
     path = new_month_folder(table_folder, month)
-    rows.write.mode("errorifexists").parquet(path)
+    facts.order_fact_booked(orders, lines, shipments, staged["merchants"], run_ts).write.parquet(path)
     commit_months(spark, table_folder, {month: path}, run_ts)
     return path
 
 
+def upsert_months(spark: SparkSession, table_folder: str, batch: DataFrame, run_ts: str) -> DataFrame:
+    """Put fact rows into a month-partitioned table, in place of those with the same ``order_id``.
+
+    Only the months that hold such orders, before or after, are read whole and
+    rewritten; of the others, only ids and order times are read. All affected
+    months are written in one job to fresh folders, and then made current by a
+    single manifest append, so a stop leaves every month either old or new and
+    untouched months keep their files. A new table takes the batch as it is.
+    """
+    held = {m: e["path"] for m, e in current_months(spark, table_folder).items() if e["path"] != EMPTY_MONTH}
+    merged, touched = batch.select(facts.FACT_COLUMNS).withColumn("order_month", _order_month()), set()
+    if held:
+        # Written once: the months to rewrite, the rows to replace and the new rows all come from it.
+        changes = new_month_folder(table_folder, "changes")
+        merged.write.parquet(changes)
+        new = spark.read.parquet(changes)
+        places = spark.read.parquet(*held.values()).select("order_id", _order_month().alias("order_month"))
+        months = places.join(new, "order_id", "left_semi").select("order_month").union(new.select("order_month"))
+        touched = {r[0].isoformat() for r in months.distinct().collect()}
+        merged = new
+        if rewritten := [held[m] for m in sorted(touched & held.keys())]:
+            kept = spark.read.parquet(*rewritten).select(facts.FACT_COLUMNS).join(new, "order_id", "left_anti")
+            merged = kept.withColumn("order_month", _order_month()).unionByName(new)
+    stage = new_month_folder(table_folder, "upsert")
+    _write_by_month(merged, stage)
+    months = [m.isoformat() for m in _staged_months(spark, stage)]
+    # A month whose last order moved away gets no folder and must not stay as it was.
+    emptied = {m: EMPTY_MONTH for m in touched if m not in months}
+    commit_months(spark, table_folder, emptied | {m: f"{stage}/order_month={m}" for m in months}, run_ts)
+    table = read_months(spark, table_folder)
+    return batch.limit(0) if table is None else table.select(facts.FACT_COLUMNS)
+
+
+def refresh_recent_orders(
+    spark: SparkSession,
+    feeds: dict[str, DataFrame],
+    table_folder: str,
+    run_ts: str,
+    rebuild: Callable[[DataFrame | None, dict[str, DataFrame], str], DataFrame] = placed_since_latest,
+) -> DataFrame:
+    """Refresh a month-partitioned fact with the orders placed since its watermark.
+
+    ``rebuild`` is the rule: ``placed_since_latest`` or ``placed_since_load``.
+    New orders fall into the latest months, so older ones are seldom rewritten.
+    """
+    return upsert_months(spark, table_folder, rebuild(read_months(spark, table_folder), feeds, run_ts), run_ts)
+
+
 def monthly_partition_upsert(
     spark: SparkSession,
     feeds: dict[str, DataFrame],
@@ -163,38 +205,11 @@ def monthly_partition_upsert(
 ) -> DataFrame:
     """Change-driven refresh of a month-partitioned booked fact.
 
-    Orders touched since ``since`` are rebuilt; only the months holding them,
-    in the stored table or in the rebuild, are rewritten. All affected
-    months are written in one job, partitioned by month, to fresh folders,
-    and then made current by a single manifest append, so a stop leaves every
-    month either old or new and untouched months keep their files.
+    Orders touched since ``since`` are rebuilt, and only the months that hold
+    them are rewritten.
     """
-    stored = read_months(spark, table_folder)
     changed = touched_orders(landed_since(feeds, since, include_since), feeds)
-    # Written once: the months to rewrite, the rows to replace and the new rows all come from it.
-    rebuilt = new_month_folder(table_folder, "rebuilt")
-    rebuild_orders(stored, feeds, changed, run_ts).withColumn("order_month", _order_month()).write.parquet(rebuilt)
-    batch = spark.read.parquet(rebuilt)
-    touched_months: list[str] = []
-    if stored is None:
-        merged = batch
-    else:
-        stored_m = stored.select(facts.FACT_COLUMNS).withColumn("order_month", _order_month())
-        touched = stored_m.join(batch, "order_id", "left_semi").select("order_month").union(
-            batch.select("order_month")
-        ).distinct()
-        touched_months = [r[0].isoformat() for r in touched.collect()]
-        kept = stored_m.where(F.col("order_month").isin([date.fromisoformat(m) for m in touched_months])).join(
-            batch, "order_id", "left_anti"
-        )
-        merged = kept.unionByName(batch)
-    stage = new_month_folder(table_folder, "upsert")
-    merged.write.mode("errorifexists").partitionBy("order_month").parquet(stage)
-    months = [m.isoformat() for m in _staged_months(spark, stage)]
-    # A month whose last order moved away gets no folder and must not stay as it was.
-    emptied = {m: EMPTY_MONTH for m in touched_months if m not in months}
-    commit_months(spark, table_folder, emptied | {m: f"{stage}/order_month={m}" for m in months}, run_ts)
-    return read_months(spark, table_folder).select(facts.FACT_COLUMNS)
+    return upsert_months(spark, table_folder, rebuild_orders(read_months(spark, table_folder), feeds, changed, run_ts), run_ts)
 
 
 def _staged_months(spark: SparkSession, stage: str) -> list[date]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from cartwright.operators.facts import FACT_COLUMNS, build_order_fact_booked
+import pytest
+
+from cartwright.operators.facts import FACT_COLUMNS, build_order_fact, build_order_fact_booked
 from cartwright.plans import incremental, pipeline
 from cartwright.sources.feeds import landed_before, read_feeds
 from cartwright.sources.tables import current_months
@@ -21,10 +23,11 @@ def _rows(df, cols=FACT_COLUMNS):
 def test_backfill_resumes_and_equals_booked_fact(spark, data_dir, tmp_path):
     feeds = read_feeds(spark, str(data_dir / "sf0.001"), FEEDS)
     folder = str(tmp_path / "by_month")
-    months = pipeline.order_months(feeds)
+    staged = pipeline.stage_by_month(spark, feeds, folder)
+    months = pipeline.order_months(staged)
     # A first run that stopped after two months.
     for month in months[:2]:
-        pipeline.build_month(spark, feeds, folder, month, RUN)
+        pipeline.build_month(spark, staged, folder, month, RUN)
     first_paths = {m: e["path"] for m, e in current_months(spark, folder).items()}
     table = pipeline.backfill_by_month(spark, feeds, folder, RUN)
     assert _rows(table) == _rows(build_order_fact_booked(feeds, RUN))
@@ -56,6 +59,23 @@ def test_monthly_upsert_rewrites_only_changed_months(spark, data_dir, tmp_path):
     assert _rows(again) == _rows(table)
 
 
+@pytest.mark.parametrize("rule", ["load", "latest"])
+def test_recent_refresh_leaves_older_months_alone(spark, data_dir, tmp_path, rule):
+    feeds, folder = read_feeds(spark, str(data_dir / "sf0.001"), FEEDS), str(tmp_path / "fact")
+    build, rebuild, whole = {
+        "load": (build_order_fact, incremental.placed_since_load, incremental.refresh_by_load_time),
+        "latest": (build_order_fact_booked, incremental.placed_since_latest, incremental.refresh_by_order_time),
+    }[rule]
+    before = build(landed_before(feeds, T0), T0)
+    assert _rows(pipeline.upsert_months(spark, folder, before, T0)) == _rows(before)
+    paths = {m: e["path"] for m, e in current_months(spark, folder).items()}
+    table = pipeline.refresh_recent_orders(spark, feeds, folder, RUN, rebuild)
+    assert _rows(table) == _rows(whole(before, feeds, RUN))
+    after = {m: e["path"] for m, e in current_months(spark, folder).items()}
+    kept = {m for m in paths if after[m] == paths[m]}
+    assert {"2025-01-01", "2025-10-01"} <= kept and len(after) > len(paths)
+
+
 def test_replay_by_day_equals_full_build(spark, data_dir, tmp_path):
     feeds = read_feeds(spark, str(data_dir / "sf0.001"), FEEDS)
     folder = str(tmp_path / "replay")
