@@ -185,28 +185,23 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 def foreign_key_check(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per relation, child values that name no parent row of any version.
 
-    Child values are counted first (partial aggregation), and only the
-    distinct values meet the parent keys in an anti-join.
+    All references to one parent meet its keys in a single aggregation. Rows
+    are counted per value before the shuffle, and each value then takes one
+    entry, whatever the number of relations, so no keys are sorted or joined.
     """
     frames = []
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        counts = (
-            feeds[child]
-            .where(F.col(ccol).isNotNull())
-            .groupBy(F.col(ccol).alias("value"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-        )
-        keys = (
-            feeds[parent]
-            .select(F.col(pcol).alias("value"))
-            .where(F.col("value").isNotNull())
-            .distinct()
-        )
-        frames.append(
-            counts.join(keys, "value", "left_anti").select(
-                F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "value", "n_rows"
-            )
-        )
+    for parent, key in dict.fromkeys((parent, key) for _, _, parent, key in FOREIGN_KEYS):
+        children = [(child, column) for child, column, *named in FOREIGN_KEYS if named == [parent, key]]
+        named = [feeds[parent].select(F.col(key).alias("value"), F.lit(-1).alias("child"))]
+        named += [feeds[child].select(F.col(column).alias("value"), F.lit(i).alias("child")) for i, (child, column) in enumerate(children)]
+        counts = [F.count_if(F.col("child") == i).alias(f"n_{i}") for i in range(len(children))]
+        per_value = _union_all(named).where(F.col("value").isNotNull()).groupBy("value").agg(F.max(F.col("child") == -1).alias("known"), *counts)
+        relations = [
+            F.struct(F.lit(f"{child}.{column}->{parent}.{key}").alias("relation"), "value", F.col(f"n_{i}").alias("n_rows"))
+            for i, (child, column) in enumerate(children)
+        ]
+        missing = per_value.where(~F.col("known")).select(F.explode(F.array(*relations)).alias("missing"))
+        frames.append(missing.select("missing.*").where(F.col("n_rows") > 0))
     return _union_all(frames)
 
 

@@ -51,3 +51,8 @@ def test_dedup_pushes_filters_and_prunes_columns(spark, data_dir):
 @pytest.mark.parametrize("job", [jobs.daily_revenue_booked_job, jobs.daily_revenue_job, jobs.revenue_reconciliation_job])
 def test_reports_without_merchant_columns_never_read_merchants(spark, data_dir, job):
     assert "merchant_name" not in _plan(job(spark, str(data_dir / "sf0.001")))
+
+
+def test_foreign_keys_are_checked_without_joins_or_sorts(spark, data_dir):
+    plan = _plan(jobs.foreign_key_check_job(spark, str(data_dir / "sf0.001")))
+    assert "Join" not in plan and "Sort" not in plan
