@@ -128,7 +128,7 @@ def _order_columns(orders: DataFrame) -> DataFrame:
     )
 
 
-def _attach_merchant(df: DataFrame, merchants: DataFrame) -> DataFrame:
+def attach_merchant(df: DataFrame, merchants: DataFrame) -> DataFrame:
     """Name and type of each row's merchant; ``merchants`` are current rows.
 
     Grouping by the key tells Catalyst that it is unique, so reports that use
@@ -204,7 +204,7 @@ def order_fact(
         F.col("first.total_quantity").cast("bigint").alias("total_quantity"),
         cents_to_dollars("first.revenue_cents").alias("revenue"),
     )
-    return audit_stamp(_attach_merchant(fact, merchants), run_ts).select(FACT_COLUMNS)
+    return audit_stamp(attach_merchant(fact, merchants), run_ts).select(FACT_COLUMNS)
 
 
 def order_line_measures(lines: DataFrame) -> DataFrame:
@@ -255,7 +255,7 @@ def order_fact_booked(
             cents_to_dollars("revenue_cents").alias("revenue"),
         )
     )
-    return audit_stamp(_attach_merchant(fact, merchants), run_ts).select(FACT_COLUMNS)
+    return audit_stamp(attach_merchant(fact, merchants), run_ts).select(FACT_COLUMNS)
 
 
 def order_line_fact(lines: DataFrame, run_ts: str) -> DataFrame:

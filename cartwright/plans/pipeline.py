@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from cartwright.functions.expressions import cents_to_dollars, month_start, parse_test_flag
-from cartwright.operators import facts, lookups, staging
+from cartwright.operators import facts, staging
 from cartwright.operators.current import latest_rows
 from cartwright.plans.daily_run import KEYS, update_tables
 from cartwright.plans.incremental import (
@@ -20,8 +20,8 @@ from cartwright.plans.incremental import (
     placed_since_latest,
     rebuild_orders,
     touched_orders,
-    upsert_by_key,
 )
+from cartwright.sources.feeds import landed
 from cartwright.sources.tables import (
     EMPTY_MONTH,
     commit_months,
@@ -246,30 +246,27 @@ def _day_cut(col: str = "day"):
     return F.date_add(F.col(col), 1).cast("timestamp_ntz")
 
 
-def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> DataFrame:
-    """The change-driven refresh of every day in ``[first, last]``, evaluated together.
+#: Columns of a replayed table; the merchant's name and type are attached when it is read.
+REPLAYED = [c for c in facts.FACT_COLUMNS if c not in ("merchant_name", "customer_type")]
 
-    For each day D, the refresh rebuilds the orders with a row landed on D,
-    from the inputs as they stood at D + 1 day, stamped with that midnight.
-    An order that a line landed on D has left is rebuilt too, but not stamped.
-    One day's result does not depend on another's, so all days are computed
-    in one plan: the changed (order, day) pairs are joined to the rows of
-    their orders landed before the pair's cut-off, and each pair is rebuilt
-    from its own as-of current rows. Every join is on the order or line key;
-    a pair only meets its own order's few rows. Returns, for each order, the
-    row of the last day in the range that rebuilt it, with the last stamp, or
-    null if no day stamped it.
+
+def changed_days(feeds: dict[str, DataFrame], first: date, last: date) -> DataFrame:
+    """Each order and day in ``[first, last]`` on which that day's refresh rebuilds the order.
+
+    These are the orders with a row landed on the day, which it stamps
+    (``stamped``), and those that a line landed on the day has left, which it
+    does not stamp.
     """
     lo = F.lit(first.isoformat()).cast("date")
     hi = F.lit(last.isoformat()).cast("date")
 
-    def landed(df: DataFrame) -> DataFrame:
+    def landed_in_range(df: DataFrame) -> DataFrame:
         day = F.to_date("loaded_at")
         return df.where((day >= lo) & (day <= hi)).withColumn("day", day)
 
     ships = feeds["shipments"].select("shipment_id", "order_id", F.col("loaded_at").alias("s_at"))
     bridge_days = (
-        landed(feeds["shipment_lines"])
+        landed_in_range(feeds["shipment_lines"])
         .select("shipment_id", "day")
         .join(ships, "shipment_id")
         .where(F.col("s_at") < _day_cut())
@@ -277,7 +274,7 @@ def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> Dat
     )
     versions = feeds["order_lines"].select("line_item_id", "order_id", F.col("loaded_at").alias("l_at"))
     left_days = (
-        landed(feeds["order_lines"])
+        landed_in_range(feeds["order_lines"])
         .select("line_item_id", "day")
         .join(versions, "line_item_id")
         .where(F.col("l_at") < _day_cut())
@@ -286,21 +283,37 @@ def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> Dat
     named = reduce(
         DataFrame.unionByName,
         [
-            landed(feeds["shop_orders"]).select("order_id", "day"),
-            landed(feeds["order_lines"]).select("order_id", "day"),
-            landed(feeds["shipments"]).select("order_id", "day"),
+            landed_in_range(feeds["shop_orders"]).select("order_id", "day"),
+            landed_in_range(feeds["order_lines"]).select("order_id", "day"),
+            landed_in_range(feeds["shipments"]).select("order_id", "day"),
             bridge_days,
         ],
     ).withColumn("stamped", F.lit(True))
-    touched = (
+    return (
         named.unionByName(left_days)
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id", "day")
         .agg(F.max("stamped").alias("stamped"))
     )
+
+
+def daily_refreshes(feeds: dict[str, DataFrame], touched: DataFrame, first: date, block_days: int) -> DataFrame:
+    """The change-driven refreshes of all days in ``touched`` (see ``changed_days``), evaluated together.
+
+    For each day D, the refresh rebuilds its orders from the inputs as they
+    stood at D + 1 day, stamped with that midnight. One day's result does not
+    depend on another's, so all days are computed in one plan: the changed
+    (order, day) pairs are joined to the rows of their orders landed before
+    the pair's cut-off, and each pair is rebuilt from its own as-of current
+    rows. Every join is on the order or line key; a pair only meets its own
+    order's few rows. Returns, for each order and ``block`` of days from
+    ``first`` on, the row of the last day that rebuilt it, with the last
+    stamp, or null if no day of the block stamped it.
+    """
+    block = F.floor(F.date_diff("day", F.lit(first.isoformat()).cast("date")) / block_days).cast("int")
     pairs = touched.select("order_id", "day")
     cut = _day_cut()
-    stamps = touched.where("stamped").groupBy("order_id").agg(F.max(cut).alias("_stamp"))
+    stamps = touched.where("stamped").groupBy("order_id", block.alias("block")).agg(F.max(cut).alias("_stamp"))
 
     orders = (
         pairs.join(feeds["shop_orders"], "order_id")
@@ -330,59 +343,42 @@ def daily_refreshes(feeds: dict[str, DataFrame], first: date, last: date) -> Dat
             F.count_distinct("shipment_id").alias("shipment_count"),
         )
     )
-    history = lookups.merchant_history(feeds["merchants"]).select(
-        F.col("merchant_id").alias("_m_id"), "valid_from", "valid_to", "merchant_name", "customer_type"
-    )
-    built = (
+    rows = (
         orders.join(line_measures, ["order_id", "day"], "left")
         .join(ship_measures, ["order_id", "day"], "left")
-        .withColumn("_cut", cut)
-    )
-    with_merchant = built.join(
-        history,
-        (built.merchant_id == history._m_id)
-        & (history.valid_from < built._cut)
-        & (history.valid_to.isNull() | (history.valid_to >= built._cut)),
-        "left",
-    )
-    rows = with_merchant.select(
-        "order_id",
-        "merchant_id",
-        "merchant_name",
-        "customer_id",
-        "customer_type",
-        "order_status",
-        parse_test_flag("is_test").alias("is_test"),
-        "ordered_at",
-        "paid_at",
-        "shipped_at",
-        F.coalesce("shipment_count", F.lit(0)).cast("bigint").alias("shipment_count"),
-        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-        F.col("total_quantity").cast("bigint").alias("total_quantity"),
-        cents_to_dollars("revenue_cents").alias("revenue"),
-        "_cut",
+        .select(
+            "order_id",
+            "merchant_id",
+            "customer_id",
+            "order_status",
+            parse_test_flag("is_test").alias("is_test"),
+            "ordered_at",
+            "paid_at",
+            "shipped_at",
+            F.coalesce("shipment_count", F.lit(0)).cast("bigint").alias("shipment_count"),
+            F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+            F.col("total_quantity").cast("bigint").alias("total_quantity"),
+            cents_to_dollars("revenue_cents").alias("revenue"),
+            "day",
+            block.alias("block"),
+        )
     )
-    last = latest_rows(rows, "order_id", order_col="_cut").join(stamps, "order_id", "left")
-    return last.withColumns({c: F.col("_stamp") for c in STAMPS}).select(facts.FACT_COLUMNS)
+    last = latest_rows(rows, ["order_id", "block"], order_col="day").join(stamps, ["order_id", "block"], "left")
+    return last.withColumns({c: F.col("_stamp") for c in STAMPS}).select(*REPLAYED, "block")
 
 
-def refresh_merchant_attributes(
-    table: DataFrame, merchants: DataFrame, since: str, until: str
-) -> DataFrame:
-    """Re-attach current merchant name and type to orders of merchants re-sent
-    in ``[since, until)``; the audit stamps stay, since the order itself did
-    not change. Only the touched merchants' rows are rewritten."""
-    lo, hi = F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
-    asof = merchants.where(F.col("loaded_at") < hi)
-    touched = asof.where(F.col("loaded_at") >= lo).select("merchant_id").distinct()
-    current = latest_rows(asof.join(touched, "merchant_id", "left_semi"), "merchant_id").select(
-        "merchant_id", F.col("merchant_name").alias("_name"), F.col("customer_type").alias("_type")
-    )
-    hit = table.join(current, "merchant_id", "inner")
-    updated = hit.withColumn("merchant_name", F.col("_name")).withColumn(
-        "customer_type", F.col("_type")
-    ).select(*table.columns)
-    return table.join(touched, "merchant_id", "left_anti").unionByName(updated)
+def apply_refreshes(table: DataFrame | None, rebuilt: DataFrame) -> DataFrame:
+    """Put rebuilt orders in place of the stored ones; those without a stamp keep the stored stamps.
+
+    One full join on the order key does both, so each side is shuffled once.
+    """
+    if table is None:
+        return rebuilt
+    new, old = rebuilt.select("order_id", F.struct(*REPLAYED).alias("new")), table.select("order_id", F.struct(*REPLAYED).alias("old"))
+    is_new = F.col("new").isNotNull()
+    columns = {c: F.when(is_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")) for c in REPLAYED}
+    columns |= {c: F.coalesce(f"new.{c}", f"old.{c}") for c in STAMPS}
+    return old.join(new, "order_id", "full").select(*[value.alias(c) for c, value in columns.items()])
 
 
 REPLAY_BLOCK_DAYS = 92
@@ -398,12 +394,13 @@ def replay_by_day(
 
     Day ``D`` is the refresh with start ``D``, the inputs as they stood at
     ``D + 1 day`` and that midnight as its run time; its end is the next
-    day's start. The refreshes of a block of consecutive days are evaluated
-    together (``daily_refreshes``) and applied in day order: a later day's
-    row of an order replaces an earlier one. After each block the table is
-    written as a new version and committed with the last day applied, so a
-    stopped replay resumes at the first day not applied. Merchant re-sends
-    update the merchant columns of their orders without restamping them.
+    day's start. The refreshes of all days still to be applied are evaluated
+    together (``daily_refreshes``), stored by blocks of consecutive days and
+    applied in day order: a later day's row of an order replaces an earlier
+    one. After each block the table is written as a new version and committed
+    with the last day applied, so a stopped replay resumes at the first day
+    not applied. The table keeps merchant ids; names and types as of the last
+    day are attached here, so a re-sent merchant changes no stored row.
     """
     days = landing_days(feeds, list(feeds))
     busy = landing_days(feeds, ORDER_FEEDS)
@@ -412,25 +409,23 @@ def replay_by_day(
     day = days[0] if days else None
     if commit is not None:
         day = date.fromisoformat(commit["day"]) + timedelta(days=1)
-    while days and day <= days[-1]:
-        last = min(day + timedelta(days=block_days - 1), days[-1])
-        if target is None and not any(day <= d <= last for d in busy):
-            # No order exists yet and none lands in this block: nothing to apply.
-            day = last + timedelta(days=1)
-            continue
-        rebuilt = daily_refreshes(feeds, day, last)
-        if target is not None:
-            stored = target.select("order_id", *[F.col(c).alias(f"_{c}") for c in STAMPS])
-            kept = {c: F.coalesce(c, f"_{c}") for c in STAMPS}
-            rebuilt = rebuilt.join(stored, "order_id", "left").withColumns(kept).select(facts.FACT_COLUMNS)
-        merged = upsert_by_key(target, rebuilt, "order_id")
-        start = datetime.combine(day, datetime.min.time()).isoformat(sep=" ")
-        end = datetime.combine(last + timedelta(days=1), datetime.min.time()).isoformat(sep=" ")
-        merged = refresh_merchant_attributes(merged, feeds["merchants"], start, end)
-        path = write_version(merged.select(facts.FACT_COLUMNS), table_folder)
-        commit_version(spark, table_folder, path, day=last.isoformat())
-        target = spark.read.parquet(path)
-        day = last + timedelta(days=1)
+    elif busy:
+        # Before the first order row there is nothing to apply.
+        day = busy[0]
+    if busy and day <= days[-1]:
+        folder = f"{table_folder.rstrip('/')}/_changes/{uuid.uuid4().hex}"
+        touched = changed_days(feeds, day, days[-1])
+        touched.write.parquet(f"{folder}/days")
+        rebuilt = daily_refreshes(feeds, spark.read.schema(touched.schema).parquet(f"{folder}/days"), day, block_days)
+        rebuilt.write.partitionBy("block").parquet(f"{folder}/orders")
+        changes = spark.read.schema(rebuilt.schema).parquet(f"{folder}/orders")
+        for block, start in enumerate(range(0, (days[-1] - day).days + 1, block_days)):
+            last = min(day + timedelta(days=start + block_days - 1), days[-1])
+            path = write_version(apply_refreshes(target, changes.where(F.col("block") == block).select(REPLAYED)), table_folder)
+            commit_version(spark, table_folder, path, day=last.isoformat())
+            target = spark.read.parquet(path)
     if target is None:
         return facts.build_order_fact_booked(feeds, "1900-01-01 00:00:00").limit(0)
-    return target
+    end = datetime.combine(days[-1] + timedelta(days=1), datetime.min.time()).isoformat(sep=" ")
+    merchants = latest_rows(landed(feeds["merchants"], before=end), "merchant_id")
+    return facts.attach_merchant(target.select(REPLAYED), merchants).select(facts.FACT_COLUMNS)

@@ -103,3 +103,11 @@ def test_full_refresh_publishes_every_layer(spark, data_dir, tmp_path):
     for name in ("lkp_merchants", "lkp_products", "order_fact", "order_line_fact"):
         assert spark.newSession().table(f"cartwright.{name}").count() == counts[name]
     assert spark.table("daily_revenue").count() == counts["daily_revenue"]
+
+
+def test_replay_evaluates_all_days_together(spark, data_dir, tmp_path, monkeypatch):
+    feeds, calls, refreshes = read_feeds(spark, str(data_dir / "sf0.001"), FEEDS), [], pipeline.daily_refreshes
+    monkeypatch.setattr(pipeline, "daily_refreshes", lambda *args: calls.append(args) or refreshes(*args))
+    replayed = pipeline.replay_by_day(spark, feeds, str(tmp_path / "replay"), block_days=250)
+    assert _rows(replayed, MEASURES) == _rows(build_order_fact_booked(feeds, RUN), MEASURES)
+    assert len(calls) == 1 and spark.read.parquet(str(tmp_path / "replay/_log")).count() > 1
