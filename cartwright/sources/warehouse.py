@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.sources.tables import read_table, storage_root
@@ -74,8 +74,10 @@ class Warehouse:
         return self.read_folders({f for part in (current if parts is None else parts) for f in current.get(part, [])})
 
     def _deal(self, name: str, rows: DataFrame, key: str, of: int) -> Parts:
+        return self._write_parts(name, rows.withColumn("_part", self._part(key, of)).repartition("_part"))
+
+    def _write_parts(self, name: str, dealt: DataFrame) -> Parts:
         folder = self._new_folder(name)
-        dealt = rows.withColumn("_part", self._part(key, of)).repartition("_part")
         dealt.write.partitionBy("_part").parquet(f"{self.root}/{folder}")
         written = read_table(self.spark, f"{self.root}/{folder}")
         found = [] if written is None else written.select("_part").distinct().collect()
@@ -110,15 +112,18 @@ class Warehouse:
         """New folders for the parts that hold keys of ``batch``; its rows replace those with the same key.
 
         The batch is stored first, since both the choice of parts and the
-        merge need it. No other part is read.
+        merge need it. No other part is read. Stored and new rows meet where
+        their part is written, so neither is shuffled for a join before.
         """
         of = self.split(name)
         new = self._deal(f"{name}/changes", batch, key, of)
         changed, stored = self.read_folders(f for folders in new.values() for f in folders), self.read(name, new)
         if changed is None or stored is None:
             return new
-        kept = stored.join(changed.select(key), key, "left_anti")
-        return self._deal(name, kept.unionByName(changed), key, of)
+        both = stored.withColumn("_new", F.lit(False)).unionByName(changed.withColumn("_new", F.lit(True)))
+        dealt = both.withColumn("_part", self._part(key, of)).repartition("_part")
+        replaced = F.max("_new").over(Window.partitionBy("_part", key)) & ~F.col("_new") & F.col(key).isNotNull()
+        return self._write_parts(name, dealt.withColumn("_replaced", replaced).where(~F.col("_replaced")).drop("_new", "_replaced"))
 
     def append(self, name: str, rows: DataFrame, key: str) -> Parts:
         """New folders beside the current ones of each part that gets rows."""

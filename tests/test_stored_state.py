@@ -126,3 +126,13 @@ def test_a_row_landing_at_the_last_seen_time_is_not_lost(spark, tmp_path):
     late = spark.createDataFrame([("L99", "O4", "P1", 1, 100, "pending", datetime(2025, 3, 1))], FEED_SCHEMAS["order_lines"])
     feeds |= {"order_lines": feeds["order_lines"].union(late)}
     assert _orders(incremental.changed_order_refresh(spark, folder, feeds, RUN)) == _orders(build_order_fact_booked(feeds, RUN))
+
+
+def test_merge_replaces_rows_by_key_without_a_join(spark, tmp_path, monkeypatch):
+    warehouse, columns = Warehouse(spark, str(tmp_path / "dw")), "key string, value int"
+    stored = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], columns)
+    warehouse.commit({"t": warehouse.write("t", stored, "key", 2)}, of={"t": 2})
+    monkeypatch.setattr(type(stored), "join", lambda *args: 1 / 0)
+    batch = spark.createDataFrame([("b", 2), ("c", 2), (None, 2)], columns)
+    warehouse.commit({"t": warehouse.merge("t", batch, "key")})
+    assert sorted(map(str, map(tuple, warehouse.read("t").collect()))) == sorted(map(str, [("a", 1), ("b", 2), ("c", 2), (None, 1), (None, 2)]))
