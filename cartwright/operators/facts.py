@@ -258,6 +258,12 @@ def order_fact_booked(
     return audit_stamp(attach_merchant(fact, merchants), run_ts).select(FACT_COLUMNS)
 
 
+def with_new_merchants(fact: DataFrame, merchants: DataFrame, run_ts: str) -> DataFrame:
+    """Fact rows with the latest name and type of their merchant; all other measures stay."""
+    orders = fact.drop("merchant_name", "customer_type")
+    return audit_stamp(attach_merchant(orders, latest_rows(merchants, "merchant_id")), run_ts).select(FACT_COLUMNS)
+
+
 def order_line_fact(lines: DataFrame, run_ts: str) -> DataFrame:
     """One row per current line with its revenue; nothing is filtered out."""
     priced = lines.select(

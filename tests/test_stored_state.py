@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from fixtures import edge_feeds, ts
+from pyspark.testing import assertDataFrameEqual
 
 from cartwright.operators.facts import build_order_fact_booked
 from cartwright.plans import incremental, pipeline
@@ -65,6 +66,24 @@ def test_order_stream_resumes_after_a_stop_before_its_commit(spark, tmp_path, mo
         land(part, feeds)
 
 
+def test_a_renamed_merchant_updates_stored_orders_without_searching_the_feeds(spark, tmp_path, monkeypatch):
+    feeds, landing = edge_feeds(spark), str(tmp_path / "landing")
+    run = lambda: streams.order_fact_stream(spark, landing, str(tmp_path / "root"), str(tmp_path / "progress"))
+    for f in streams.ORDER_STREAM_FEEDS:
+        feeds[f].coalesce(1).write.parquet(f"{landing}/{f}/part-0")
+    report = run()["report"].collect()
+    searched, restrict = [], streams.restrict_to_orders
+    monkeypatch.setattr(streams, "restrict_to_orders", lambda raw, ids: searched.append(ids.count()) or restrict(raw, ids))
+    new = spark.createDataFrame([("M2", "Gamma", "B2B", "ENT", ts(1, 1), datetime(2025, 4, 2))], FEED_SCHEMAS["merchants"])
+    new.coalesce(1).write.parquet(f"{landing}/merchants/part-1")
+    result = run()
+    whole = build_order_fact_booked(feeds | {"merchants": feeds["merchants"].union(new)}, RUN)
+    measures = [c for c in whole.columns if not c.endswith("_dwh")]
+    assert searched == [0] and result["fact"].where("merchant_name = 'Gamma'").count()
+    assertDataFrameEqual(result["fact"].select(measures), whole.select(measures))
+    assert result["report"].collect() == report
+
+
 def test_a_folder_left_by_a_stopped_write_is_no_table(spark, tmp_path):
     (tmp_path / "log" / "_temporary").mkdir(parents=True)
     assert read_table(spark, str(tmp_path / "log")) is None
