@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,7 @@ _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)|(?<=\S)(?=\n\S)")
 _SEGMENT_CHARS = 1 << 20
 _CACHED_CHARS = 48
 _CACHED_PIECES = 1_000_000
+_CACHED_IDS = 16_000_000
 _BATCH = 2_000
 
 
@@ -56,7 +59,11 @@ def pieces(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary; remembers short pieces, up to a fixed number of them."""
+    """Encodes texts with a vocabulary; remembers pieces and their ids, up to a fixed number of them.
+
+    A known piece is a number: its place in one array with the ids of all
+    pieces, from which the ids of whole batches are put together at once.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -66,40 +73,66 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._lengths: dict[str, int] = {}
-        self._ids: dict[str, bytes] = {}
-
-    def _encode(self, groups: list[list[str]], known: dict, value: Callable, combine: Callable) -> list:
-        """Combine the values of each group of pieces; pieces that aren't known yet are encoded together."""
-        if len(known) > _CACHED_PIECES:
-            known.clear()
-        new = list({p for group in groups for p in group if p not in known})
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: defaultdict[str, int] = defaultdict(count().__next__)
+        self._ids = np.zeros(0, self.id_type)
+        self._ends = np.zeros(1, np.int64)
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces together, as the words of one text; that costs much less than a text for each."""
+        ids, sizes = [self._ids], []
         for i in range(0, len(new), _BATCH):
             some = new[i : i + _BATCH]
-            known.update(zip(some, map(value, self._tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        out = [combine(map(known.__getitem__, group)) for group in groups]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, self.id_type))
+            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        self._ids = np.concatenate(ids)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes))])
         for piece in new:
             if len(piece) > _CACHED_CHARS:
-                del known[piece]
-        return out
-
-    def _texts(self, texts: list[str], known: dict, value: Callable, combine: Callable) -> list:
-        short = iter(self._encode([pieces(t) for t in texts if len(t) <= _SEGMENT_CHARS], known, value, combine))
+                del self._places[piece]
+
+    def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each piece begin, how many they are, and how many there are before each text's end."""
+        if len(self._places) > _CACHED_PIECES or len(self._ids) > _CACHED_IDS:
+            self._forget()
+        groups = [pieces(t) for t in texts]
+        known = len(self._places)
+        places = np.fromiter(map(self._places.__getitem__, chain.from_iterable(groups)), np.int64)
+        if new := len(self._places) - known:
+            self._learn(list(islice(reversed(self._places), new))[::-1])
+        starts = self._ends[places]
+        sizes = self._ends[places + 1] - starts
+        ends = np.cumsum(sizes)[np.cumsum([len(g) for g in groups]) - 1]
+        return starts, sizes, ends
+
+    def _some_lengths(self, texts: list[str]) -> list[int]:
+        return np.diff(self._look_up(texts)[2], prepend=0).tolist()
+
+    def _some_ids(self, texts: list[str]) -> list[np.ndarray]:
+        starts, sizes, ends = self._look_up(texts)
+        shifts = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.split(self._ids[shifts + np.arange(len(shifts))], ends[:-1])
+
+    @staticmethod
+    def _texts(texts: list[str], encode: Callable, combine: Callable) -> list:
+        """Encode short texts together and long ones part by part."""
+        some = [t for t in texts if len(t) <= _SEGMENT_CHARS]
+        short = iter(encode(some) if some else [])
         return [
-            next(short)
-            if len(t) <= _SEGMENT_CHARS
-            else combine(self._encode([pieces(part)], known, value, combine)[0] for part in segments(t))
+            next(short) if len(t) <= _SEGMENT_CHARS else combine([encode([part])[0] for part in segments(t)])
             for t in texts
         ]
 
     def lengths(self, texts: list[str]) -> list[int]:
-        """The number of ids of each text; the ids themselves are dropped at once."""
-        return self._texts(texts, self._lengths, len, sum)
+        """The number of ids of each text."""
+        return self._texts(texts, self._some_lengths, sum)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as little-endian numbers of ``id_type``."""
-        pack = lambda encoded: np.asarray(encoded.ids, self.id_type).tobytes()
-        return [np.frombuffer(x, self.id_type) for x in self._texts(texts, self._ids, pack, b"".join)]
+        return self._texts(texts, self._some_ids, np.concatenate)
 
 
 @lru_cache(maxsize=4)

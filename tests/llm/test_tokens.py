@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cartwright.llm import encoding
 from cartwright.llm.elias_fano import EliasFano
 from cartwright.llm.packing import best_fit_decreasing, lower_bound, pack, pack_documents
 from cartwright.llm.token_counts import count_tokens
@@ -30,6 +33,18 @@ def test_counts_equal_whole_text_encoding(make_docs, vocabulary, odd_texts, name
     assert count_tokens(make_docs([]), vocabulary(name)).count() == 0
 
 
+def test_new_pieces_are_encoded_as_one_text_and_forgotten_at_the_limit(vocabulary, monkeypatch):
+    monkeypatch.setattr(encoding, "_CACHED_PIECES", 500)
+    coder = encoding.Encoder(Path(vocabulary("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    coder._tokenizer = spy = Mock(wraps=coder._tokenizer)
+    for first in (0, 300, 600, 0):
+        texts = ["", *(f"word{i} 'tis{i}\n{'long' * 20}{i}" for i in range(first, first + 300))]
+        spy.reset_mock()
+        assert [x.tolist() for x in coder.ids(texts)] == ids_of(vocabulary, "byte_bpe_50k.json", texts)
+        assert len(spy.mock_calls) == spy.encode.call_count == 1
+        assert coder.lengths(texts) == [len(x) for x in coder.ids(texts)]
+
+
 @given(st.lists(st.integers(0, 3000), min_size=1, max_size=200))
 def test_elias_fano_returns_every_boundary(steps):
     values = np.cumsum(steps)
